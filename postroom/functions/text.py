@@ -53,3 +53,9 @@ def only_digits(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     digits = F.regexp_replace(col, r"[^0-9]", "")
     return F.when(F.length(digits) > 0, digits)
+
+
+def strip_space(text: Column | str) -> Column:
+    """The text without leading and trailing white space (Unicode white space included)."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")

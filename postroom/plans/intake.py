@@ -235,3 +235,8 @@ def ingestion_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     result = ingest(load_table(spark, root, "inbound_messages"), registry_of(spark, root), new_folder(spark, "intake"))
     row = tuple(result.counts[c] for c in RECONCILIATION_COLUMNS)
     return spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in RECONCILIATION_COLUMNS))
+
+
+def distinct_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery table without exact redeliveries: one row per source_id, all columns."""
+    return dedupe(load_table(spark, root, "inbound_messages"), ["source_id"])

@@ -43,3 +43,11 @@ def approx_distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct non-null document texts (HLL over the UTF-8 bytes)."""
     inbound = load_table(spark, root, "inbound_messages")
     return inbound.agg(approx_distinct("xml", 16).cast("bigint").alias("approx_distinct"))
+
+
+# Reference SQL (DuckDB dialect): the exact heavy senders.
+APPROX_HEAVY_SENDERS_SQL = """
+WITH d AS (SELECT DISTINCT source_id, sender_id FROM inbound_messages)
+SELECT sender_id, count(*) AS approx_deliveries FROM d WHERE sender_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.05 * (SELECT count(*) FROM d)
+"""

@@ -119,3 +119,27 @@ def source_scan(spark: SparkSession, root: str) -> DataFrame:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB dialect) for the ETL and word jobs.
+
+ETL_JOB_SQL = 'SELECT word, "count" FROM word_counts'
+
+WORD_TOTALS_SQL = r"""
+WITH f AS (SELECT lower(regexp_replace(nfc_normalize(word), '^\s+|\s+$', '', 'g')) AS form, "count" AS c
+           FROM word_counts)
+SELECT form AS word, sum(c) AS total, count(*) AS n_rows FROM f
+WHERE form IS NOT NULL AND form <> '' GROUP BY 1
+"""
+
+TOP_WORDS_SQL = r"""
+WITH f AS (SELECT lower(regexp_replace(nfc_normalize(word), '^\s+|\s+$', '', 'g')) AS form, "count" AS c
+           FROM word_counts),
+     t AS (SELECT form AS word, sum(c) AS total FROM f WHERE form IS NOT NULL AND form <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, word) AS INTEGER) AS rank, word, total
+FROM t ORDER BY rank LIMIT 20
+"""
+
+PARQUET_OVERWRITE_SQL = "SELECT * FROM inbound_messages WHERE channel = 'portal'"
+
+SOURCE_SCAN_SQL = "SELECT * FROM stored_objects"

@@ -73,3 +73,30 @@ def table_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     rows = preview(load_table(spark, root, "senders"), n, ["sender_id", "updated_at"])
     rows.show(n, truncate=False)
     return rows
+
+
+# Reference SQL (DuckDB dialect) for the registry jobs.
+
+SENDER_REGISTRY_LATEST_SQL = """
+SELECT DISTINCT s.* FROM senders s
+WHERE s.updated_at = (SELECT max(x.updated_at) FROM senders x WHERE x.sender_id = s.sender_id)
+"""
+
+SENDER_REGISTRY_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM senders)
+SELECT *, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY sender_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY sender_id ORDER BY updated_at) IS NULL AS is_current
+FROM v
+"""
+
+SENDER_REGISTRATION_DUPLICATES_SQL = """
+WITH cur AS (
+  SELECT DISTINCT s.* FROM senders s
+  WHERE s.updated_at = (SELECT max(x.updated_at) FROM senders x WHERE x.sender_id = s.sender_id)
+), r AS (SELECT sender_id, regexp_replace(registration_no, '[^0-9]', '', 'g') AS reg FROM cur)
+SELECT reg AS registration_no, count(*) AS n_senders, list_sort(list(sender_id)) AS sender_ids
+FROM r WHERE reg IS NOT NULL AND reg <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+
+TABLE_PREVIEW_SQL = "SELECT * FROM senders ORDER BY sender_id, updated_at LIMIT 20"

@@ -147,10 +147,11 @@ def sender_volume_anomalies(
         F.sum(F.col("n_deliveries") * F.col("n_deliveries")).cast("decimal(38,0)").alias("s2"),
     )
     nd = n_days.cast("decimal(38,0)")
+    spread_num = (nd * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
     stats = stats.select(
         "sender_id",
-        (F.col("s1") / nd).cast("double").alias("mean_daily"),
-        F.sqrt(((nd * F.col("s2") - F.col("s1") * F.col("s1")) / (nd * nd)).cast("double")).alias("sd_daily"),
+        (F.col("s1").cast("double") / n_days.cast("double")).alias("mean_daily"),
+        F.sqrt(spread_num / (n_days.cast("double") * n_days.cast("double"))).alias("sd_daily"),
     )
     return daily.join(stats, "sender_id").where(
         F.col("n_deliveries") > F.col("mean_daily") + F.lit(k) * F.col("sd_daily")
@@ -396,3 +397,76 @@ def intake_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     return j.groupBy(day_of("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.max(lat).alias("max_latency_s"), F.avg(lat).cast("double").alias("avg_latency_s")
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports that need no XML parsing.
+
+DEDUPE_REDELIVERIES_SQL = "SELECT DISTINCT * FROM inbound_messages"
+
+HOURLY_ARRIVALS_SQL = """
+SELECT CAST(isodow(received_at) AS INTEGER) AS weekday, CAST(hour(received_at) AS INTEGER) AS hour,
+       count(DISTINCT source_id) AS n_deliveries
+FROM inbound_messages GROUP BY 1, 2
+"""
+
+MESSAGE_SIZE_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT source_id, coalesce(strlen(xml), 0) AS size FROM inbound_messages)
+SELECT CASE WHEN size = 0 THEN 0 ELSE CAST(1 AS BIGINT) << (length(bin(size)) - 1) END AS bucket,
+       count(*) AS n_deliveries, sum(size) AS total_bytes
+FROM d GROUP BY 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT source_id, sender_id, received_at, sent_at FROM inbound_messages WHERE sent_at IS NOT NULL)
+SELECT source_id, sender_id,
+       CAST(floor(date_diff('microsecond', sent_at, received_at) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM d WHERE date_diff('microsecond', sent_at, received_at) > 86400000000
+"""
+
+RETIRED_SCHEMA_USAGE_SQL = """
+WITH d AS (SELECT DISTINCT source_id, schema_id, received_at FROM inbound_messages)
+SELECT d.schema_id, strftime(d.received_at, '%Y-%m') AS month, count(*) AS n_deliveries
+FROM d JOIN xsd_schemas x ON x.schema_id = d.schema_id
+WHERE d.received_at < x.published_at OR (x.retired_at IS NOT NULL AND d.received_at >= x.retired_at)
+GROUP BY 1, 2
+"""
+
+SENDER_VOLUME_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT source_id, sender_id, CAST(received_at AS DATE) AS day FROM inbound_messages
+           WHERE sender_id IS NOT NULL AND received_at >= TIMESTAMP '2025-01-01' AND received_at < TIMESTAMP '2025-07-01'),
+days AS (SELECT CAST(range AS DATE) AS day FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2025-07-01', INTERVAL 1 DAY)),
+grid AS (SELECT s.sender_id, days.day FROM (SELECT DISTINCT sender_id FROM d) s CROSS JOIN days),
+counts AS (SELECT g.sender_id, g.day, count(d.source_id) AS n FROM grid g LEFT JOIN d USING (sender_id, day) GROUP BY 1, 2),
+stats AS (SELECT sender_id, avg(n) AS mean_daily, stddev_pop(n) AS sd_daily FROM counts GROUP BY 1)
+SELECT c.sender_id, c.day, c.n AS n_deliveries, s.mean_daily, s.sd_daily
+FROM counts c JOIN stats s USING (sender_id) WHERE c.n > s.mean_daily + 3 * s.sd_daily
+"""
+
+INTAKE_LATENCY_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT source_id, received_at FROM inbound_messages),
+     o AS (SELECT DISTINCT object_key, last_modified FROM stored_objects WHERE bucket = 'intake-store'),
+     j AS (SELECT d.received_at,
+                  CAST(floor(date_diff('microsecond', o.last_modified, d.received_at) / 1000000.0) AS BIGINT) AS lat
+           FROM d JOIN o ON o.object_key = d.source_id)
+SELECT CAST(received_at AS DATE) AS day, count(*) AS n_files, max(lat) AS max_latency_s, avg(lat) AS avg_latency_s
+FROM j GROUP BY 1
+"""
+
+UNKNOWN_SENDER_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT source_id, sender_id, received_at FROM inbound_messages),
+     s AS (SELECT DISTINCT sender_id, updated_at, is_active FROM senders),
+     f AS (SELECT d.source_id, d.sender_id,
+                  (SELECT count(*) FROM s WHERE s.sender_id = d.sender_id) AS n_versions,
+                  (SELECT arg_max(s.is_active, s.updated_at) FROM s
+                   WHERE s.sender_id = d.sender_id AND s.updated_at <= d.received_at) AS active,
+                  (SELECT count(*) FROM s WHERE s.sender_id = d.sender_id AND s.updated_at <= d.received_at) AS n_in_force
+           FROM d),
+     r AS (SELECT source_id, sender_id,
+                  CASE WHEN sender_id IS NULL THEN 'NULL_SENDER'
+                       WHEN n_versions = 0 THEN 'UNKNOWN_SENDER'
+                       WHEN n_in_force = 0 THEN 'NOT_YET_REGISTERED'
+                       WHEN NOT active THEN 'INACTIVE_SENDER' END AS reason
+           FROM f)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+

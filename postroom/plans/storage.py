@@ -68,3 +68,40 @@ def missing_objects(spark: SparkSession, root: str) -> DataFrame:
     )
     j = missing.join(archived, missing.source_id == archived.archived_id, "left")
     return j.select("source_id", F.col("archived_id").isNotNull().alias("archived"))
+
+
+# Reference SQL (DuckDB dialect) stating each report's result directly over the listing.
+
+STORAGE_USAGE_BY_PREFIX_SQL = """
+WITH o AS (SELECT DISTINCT * FROM stored_objects)
+SELECT bucket, split_part(object_key, '/', 1) AS folder, count(*) AS n_objects,
+       sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes = 0) AS n_empty
+FROM o GROUP BY 1, 2
+"""
+
+DUPLICATE_OBJECTS_BY_ETAG_SQL = """
+WITH o AS (SELECT DISTINCT * FROM stored_objects WHERE NOT ends_with(object_key, '/'))
+SELECT bucket, etag, count(*) AS n_objects, max(size_bytes) AS size_bytes, min(object_key) AS first_key
+FROM o GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+SMALL_FILE_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM stored_objects
+           WHERE NOT ends_with(object_key, '/') AND size_bytes > 0 AND size_bytes < 1048576)
+SELECT bucket, regexp_extract(object_key, '^(.*/)', 1) AS folder, count(*) AS n_small,
+       sum(size_bytes) AS small_bytes
+FROM o GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+UNPROCESSED_OBJECTS_SQL = """
+SELECT DISTINCT object_key, size_bytes, last_modified FROM stored_objects
+WHERE bucket = 'intake-store' AND starts_with(object_key, 'inbox/') AND NOT ends_with(object_key, '/')
+  AND size_bytes > 0 AND object_key NOT IN (SELECT source_id FROM inbound_messages)
+"""
+
+MISSING_OBJECTS_SQL = """
+WITH d AS (SELECT DISTINCT source_id FROM inbound_messages),
+     k AS (SELECT DISTINCT object_key FROM stored_objects WHERE bucket = 'intake-store')
+SELECT source_id, ('archive/' || source_id) IN (SELECT object_key FROM k) AS archived
+FROM d WHERE source_id NOT IN (SELECT object_key FROM k)
+"""

@@ -108,3 +108,37 @@ def verdict(xml_text, schema_id):
         items.append(fields)
     doc = {k.tag: (k.text or "") for k in root if k.tag != "item"}
     return None, (doc, items)
+
+
+def oracle_tables(con, root):
+    """Register the oracle's verdicts (``oracle_docs``) and items (``oracle_items``) in DuckDB,
+    one docs row per inbound row and one items row per item of an accepted document."""
+    import pandas as pd
+
+    rows = con.execute(f"SELECT source_id, xml, schema_id FROM read_parquet('{root}/inbound_messages.parquet')").fetchall()
+    docs, items = [], []
+    seen = set()
+    for source_id, text, schema_id in rows:
+        code, res = verdict(text, schema_id)
+        if code is None:
+            header, its = res
+            docs.append((source_id, None, int(header["message_id"].strip(WS)), int(header["sender_id"].strip(WS)),
+                         header.get("period"), len(its)))
+            if source_id not in seen:
+                for pos, it in enumerate(its):
+                    items.append((source_id, pos, int(it["line_no"].strip(WS)), int(it["entity_id"].strip(WS)),
+                                  it.get("action"), int(it["quantity"].strip(WS)), it.get("note")))
+        else:
+            docs.append((source_id, code, None, None, None, 0))
+        seen.add(source_id)
+    docs_df = pd.DataFrame(docs, columns=["source_id", "error_code", "message_id", "sender_id", "period", "n_items"])
+    items_df = pd.DataFrame(items, columns=["source_id", "pos", "line_no", "entity_id", "action", "quantity", "note"])
+    docs_df = docs_df.astype({"message_id": "Int64", "sender_id": "Int64", "n_items": "int64"})
+    con.register("oracle_docs_raw", docs_df)
+    con.register("oracle_items_raw", items_df)
+    con.execute("CREATE VIEW oracle_docs AS SELECT DISTINCT * FROM oracle_docs_raw")
+    con.execute("CREATE VIEW oracle_items AS SELECT * FROM oracle_items_raw")
+    con.execute("""CREATE VIEW deliveries AS
+        SELECT DISTINCT i.source_id, i.received_at, i.sender_id AS env_sender, i.schema_id, i.channel, i.sent_at,
+               o.error_code, o.error_code IS NULL AS is_valid, o.message_id, o.sender_id AS doc_sender, o.period, o.n_items
+        FROM inbound_messages i JOIN oracle_docs o USING (source_id)""")

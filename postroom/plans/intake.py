@@ -137,24 +137,35 @@ def receipt_documents(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class IntakeResult:
+    """Where one intake batch wrote its tables, and the counts it reconciled.
+
+    With a ``batch`` label (streaming micro-batches) each table gets one sub-folder per batch,
+    ``<table>/batch=<label>``, so that a replayed batch replaces exactly its own output.
+    """
+
     out_dir: str
     counts: dict
+    batch: str | None = None
+
+    def path(self, table: str) -> str:
+        base = f"{self.out_dir}/{table}"
+        return base if self.batch is None else f"{base}/batch={self.batch}"
 
     @property
     def receipts_path(self) -> str:
-        return f"{self.out_dir}/receipts"
+        return self.path("receipts")
 
     @property
     def quarantine_path(self) -> str:
-        return f"{self.out_dir}/quarantine"
+        return self.path("quarantine")
 
     @property
     def outbox_path(self) -> str:
-        return f"{self.out_dir}/outbox"
+        return self.path("outbox")
 
     @property
     def staged_path(self) -> str:
-        return f"{self.out_dir}/staged"
+        return self.path("staged")
 
 
 class ReconciliationError(RuntimeError):
@@ -168,6 +179,7 @@ def ingest(
     topic: str = "mutations",
     sink: str = "parquet",
     sink_options: dict | None = None,
+    batch: str | None = None,
 ) -> IntakeResult:
     """Take in one batch of messages (``source_id, received_at, sender_id, schema_id, channel,
     sent_at, xml``) and write its staged table, quarantine, outbox and receipts below
@@ -180,17 +192,18 @@ def ingest(
     """
     spark = messages.sparkSession
     out_dir = out_dir.rstrip("/")
-    result = IntakeResult(out_dir, {})
+    result = IntakeResult(out_dir, {}, batch)
     seen = Observation("intake_input")
     counted = messages.observe(seen, F.count(F.lit(1)).alias("n_rows"))
+    envelope = [c for c in ENVELOPE if c in messages.columns]
     rows = assess(spread(counted), registry)
-    rows = rows.select(*ENVELOPE, "doc", "is_valid", "error_code", F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
+    rows = rows.select(*envelope, "doc", "is_valid", "error_code", F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
     dedupe(rows, ["source_id"]).write.mode("overwrite").parquet(result.staged_path)
 
     staged = spark.read.parquet(result.staged_path)
-    batch = Observation("intake_batch")
+    verdicts = Observation("intake_verdicts")
     observed = staged.observe(
-        batch,
+        verdicts,
         F.count(F.lit(1)).alias("n_files"),
         F.count_if("is_valid").alias("n_accepted"),
         F.count_if(~F.col("is_valid")).alias("n_rejected"),
@@ -205,7 +218,7 @@ def ingest(
     else:
         publish(records, sink, **(sink_options or {}))
 
-    counts = {"n_rows": seen.get["n_rows"], **batch.get, **sent.get}
+    counts = {"n_rows": seen.get["n_rows"], **verdicts.get, **sent.get}
     if counts["n_accepted"] + counts["n_rejected"] != counts["n_files"]:
         raise ReconciliationError(f"accepted + rejected != files: {counts}")
     if counts["n_outbox"] != counts["n_mutations"]:
@@ -218,7 +231,7 @@ def ingest(
     counts.update(written.get)
     if counts["n_receipts"] != counts["n_files"]:
         raise ReconciliationError(f"receipts != files: {counts}")
-    return IntakeResult(out_dir, {k: int(v) for k, v in counts.items()})
+    return IntakeResult(out_dir, {k: int(v) for k, v in counts.items()}, batch)
 
 
 def message_ingestion(spark: SparkSession, root: str) -> DataFrame:

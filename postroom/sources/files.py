@@ -11,11 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _path_part(uri: str) -> str:
+    """The path of a location without scheme or authority, and without surrounding '/'."""
+    if "://" in uri:
+        uri = uri.split("://", 1)[1]
+        uri = uri.split("/", 1)[1] if "/" in uri else ""
+    elif uri.startswith("file:"):
+        uri = uri[len("file:"):]
+    return uri.strip("/")
+
+
 def _relative(path_col, root: str):
-    """The part of a qualified file path below ``root``, with '/' separators."""
-    root_name = root.rstrip("/").split("://", 1)[-1].lstrip("/")
-    marker = "/" + root_name + "/"
-    return F.substring_index(path_col, marker, -1) if root_name else path_col
+    """The part of a file path below ``root`` (paths as Spark reports them, '/' separators)."""
+    marker = "/" + _path_part(root) + "/"
+    start = F.instr(path_col, F.lit(marker)) + F.lit(len(marker))
+    return F.substring(path_col, start, F.lit(1 << 30))
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -48,9 +58,8 @@ def extract_xml(spark: SparkSession, root: str) -> DataFrame:
     """
     root = root.rstrip("/")
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("xml"))
     )
     return files.select(_relative(F.col("path"), root).alias("source_id"), "xml")

@@ -169,17 +169,15 @@ def assess(
     xml_col: str = "xml",
     schema_col: str = "schema_id",
 ) -> DataFrame:
-    """Attach ``doc``, ``is_valid`` and ``error_code`` to every row, dropping none.
+    """Attach ``doc`` and ``is_valid`` to every row, dropping none.
 
     ``doc`` is the typed document (header fields and ``items`` in document order) for accepted
-    rows and null otherwise; ``is_valid`` is never null; ``error_code`` is null exactly when the
-    row is accepted.
+    rows and null otherwise; ``is_valid`` is never null. Reasons for rejection are added by
+    :func:`explain_rejections`, which only rejected rows need.
     """
     xml = F.col(xml_col)
     sid = F.col(schema_col)
-    blank = is_blank(xml)
-    doctype = has_doctype(xml)
-    safe = F.when(~blank & ~doctype, xml)
+    safe = F.when(~is_blank(xml) & ~has_doctype(xml), xml)
     parse = None
     for schema_id, path in sorted(registry.xsd_paths.items()):
         expr = F.from_xml(safe, _PARSE_SCHEMA, {**_PARSE_OPTIONS, "rowValidationXSDPath": path})
@@ -189,24 +187,41 @@ def assess(
     cols = messages.columns
     parsed = messages.select(*cols, F.explode(F.array(parse)).alias("_parsed"))
     valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
-    staged = parsed.select(*cols, valid.alias("is_valid"), F.col("_parsed"))
-    needs_check = ~blank & ~doctype & ~F.col("is_valid")
-    error = (
-        F.when(blank, "EMPTY")
+    return parsed.select(
+        *cols,
+        F.when(valid, _typed_doc(F.col("_parsed"))).alias("doc"),
+        valid.alias("is_valid"),
+    )
+
+
+def rejection_code(
+    registry: SchemaRegistry, xml_col: str = "xml", schema_col: str = "schema_id", valid_col: str = "is_valid"
+) -> Column:
+    """Null for accepted rows; for rejected rows the first failing reason, in order.
+
+    Whether a text is well-formed is decided by a Python helper, which receives the text of
+    rejected rows only (null otherwise), so accepted documents are never parsed twice.
+    """
+    xml = F.col(xml_col)
+    valid = F.col(valid_col)
+    blank = is_blank(xml)
+    doctype = has_doctype(xml)
+    well_formed = xml_well_formed(F.when(~valid & ~blank & ~doctype, xml))
+    return (
+        F.when(valid, F.lit(None).cast("string"))
+        .when(blank, "EMPTY")
         .when(doctype, "DOCTYPE_FORBIDDEN")
-        .when(F.col("is_valid"), F.lit(None))
-        .when(~F.coalesce(xml_well_formed(F.when(needs_check, xml)), F.lit(False)), "MALFORMED")
-        .when(~registry.known(sid), "UNKNOWN_SCHEMA")
+        .when(~F.coalesce(well_formed, F.lit(False)), "MALFORMED")
+        .when(~registry.known(F.col(schema_col)), "UNKNOWN_SCHEMA")
         .otherwise("XSD_VIOLATION")
     )
-    return staged.select(
-        *cols,
-        F.when(F.col("is_valid"), _typed_doc(F.col("_parsed"))).alias("doc"),
-        F.col("is_valid"),
-        error.alias("error_code"),
-    )
+
+
+def explain_rejections(assessed: DataFrame, registry: SchemaRegistry, **kwargs) -> DataFrame:
+    """Add ``error_code``: null for accepted rows, the first failing reason for rejected ones."""
+    return assessed.withColumn("error_code", rejection_code(registry, **kwargs))
 
 
 def validate_messages(messages: DataFrame, registry: SchemaRegistry, **kwargs) -> DataFrame:
     """The input rows with their verdict ``is_valid`` only (no row dropped, repeats kept)."""
-    return assess(messages, registry, **kwargs).drop("doc", "error_code")
+    return assess(messages, registry, **kwargs).drop("doc")

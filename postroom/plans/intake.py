@@ -27,7 +27,14 @@ from postroom.operators.messages import fan_out, generate_mutations, process_mes
 from postroom.operators.receipts import return_message_xml, return_messages, validation_errors
 from postroom.operators.records import mutation_records, publish
 from postroom.operators.routing import tag_sides
-from postroom.operators.validation import SchemaRegistry, assess, spread, stage_registry
+from postroom.operators.validation import (
+    SchemaRegistry,
+    assess,
+    explain_rejections,
+    rejection_code,
+    spread,
+    stage_registry,
+)
 from postroom.sources.tables import load_table
 from postroom.workspace import new_folder
 
@@ -39,24 +46,29 @@ def registry_of(spark: SparkSession, root: str) -> SchemaRegistry:
 
 
 def assessed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every inbound row (repeats kept) with ``doc``, ``is_valid`` and ``error_code``."""
+    """Every inbound row (repeats kept) with ``doc`` and ``is_valid``."""
     inbound = load_table(spark, root, "inbound_messages")
     return assess(spread(inbound), registry_of(spark, root))
 
 
-def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False) -> DataFrame:
-    """One assessed row per distinct source_id.
+def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False, codes: bool = False) -> DataFrame:
+    """One assessed row per distinct source_id, with ``error_code`` when ``codes`` is set.
 
-    The document text is kept only for rejected rows when ``keep_xml`` is set (quarantine
-    needs it); otherwise it is dropped before the de-duplication shuffle.
+    Document text survives the de-duplication shuffle only for rejected rows, and only when
+    it is needed: to explain rejections or, with ``keep_xml``, for the quarantine.
     """
     rows = assessed_rows(spark, root)
-    cols = ENVELOPE + ["doc", "is_valid", "error_code"]
-    if keep_xml:
+    cols = ENVELOPE + ["doc", "is_valid"]
+    if keep_xml or codes:
         rows = rows.select(*cols, F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
     else:
         rows = rows.select(*cols)
-    return dedupe(rows, ["source_id"])
+    deliveries = dedupe(rows, ["source_id"])
+    if codes:
+        deliveries = explain_rejections(deliveries, registry_of(spark, root))
+        if not keep_xml:
+            deliveries = deliveries.drop("xml")
+    return deliveries
 
 
 def mutations_of(deliveries: DataFrame, extra=("received_at",)) -> DataFrame:
@@ -113,21 +125,21 @@ def publish_mutations(spark: SparkSession, root: str) -> DataFrame:
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine of one batch and read it back."""
     out = new_folder(spark, "quarantine")
-    validation_errors(assessed_deliveries(spark, root, keep_xml=True)).write.parquet(out)
+    validation_errors(assessed_deliveries(spark, root, keep_xml=True, codes=True)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def receipts(spark: SparkSession, root: str) -> DataFrame:
     """Write one receipt per distinct delivered file and read them back."""
     out = new_folder(spark, "receipts")
-    return_messages(assessed_deliveries(spark, root)).write.parquet(out)
+    return_messages(assessed_deliveries(spark, root, codes=True)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def receipt_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the return-message XML documents of one batch and read them back."""
     out = new_folder(spark, "return-messages")
-    return_message_xml(return_messages(assessed_deliveries(spark, root))).write.parquet(out)
+    return_message_xml(return_messages(assessed_deliveries(spark, root, codes=True))).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -197,7 +209,7 @@ def ingest(
     counted = messages.observe(seen, F.count(F.lit(1)).alias("n_rows"))
     envelope = [c for c in ENVELOPE if c in messages.columns]
     rows = assess(spread(counted), registry)
-    rows = rows.select(*envelope, "doc", "is_valid", "error_code", F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
+    rows = rows.select(*envelope, "doc", "is_valid", F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
     dedupe(rows, ["source_id"]).write.mode("overwrite").parquet(result.staged_path)
 
     staged = spark.read.parquet(result.staged_path)
@@ -209,7 +221,12 @@ def ingest(
         F.count_if(~F.col("is_valid")).alias("n_rejected"),
         F.coalesce(F.sum(F.when(F.col("is_valid"), F.size("doc.items"))), F.lit(0)).cast("bigint").alias("n_mutations"),
     )
-    validation_errors(observed).write.mode("overwrite").parquet(result.quarantine_path)
+    schema_col = "schema_id" if "schema_id" in staged.columns else None
+    rejected = observed.where(~F.col("is_valid"))
+    if schema_col is None:
+        rejected = rejected.withColumn("schema_id", F.lit(None).cast("int"))
+    rejected = rejected.withColumn("error_code", rejection_code(registry))
+    validation_errors(rejected).write.mode("overwrite").parquet(result.quarantine_path)
 
     sent = Observation("intake_outbox")
     records = mutation_records(mutations_of(staged, extra=()), topic).observe(sent, F.count(F.lit(1)).alias("n_outbox"))
@@ -224,8 +241,12 @@ def ingest(
     if counts["n_outbox"] != counts["n_mutations"]:
         raise ReconciliationError(f"outbox records != mutations: {counts}")
 
+    accepted = return_messages(staged.where("is_valid").withColumn("error_code", F.lit(None).cast("string")))
+    quarantined = spark.read.parquet(result.quarantine_path).select(
+        "source_id", F.lit("REJECTED").alias("status"), F.lit(0).cast("bigint").alias("mutation_count"), "error_code"
+    )
     written = Observation("intake_receipts")
-    return_messages(staged).observe(written, F.count(F.lit(1)).alias("n_receipts")).write.mode(
+    accepted.unionByName(quarantined).observe(written, F.count(F.lit(1)).alias("n_receipts")).write.mode(
         "overwrite"
     ).parquet(result.receipts_path)
     counts.update(written.get)

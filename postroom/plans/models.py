@@ -13,7 +13,7 @@ from postroom.operators.joins import as_of_join, broadcast_if_small
 from postroom.plans.intake import assessed_deliveries
 from postroom.sources.tables import load_table
 
-RISK_CATEGORIES = ["channel_n", "schema_n", "sender_state", "hour_n"]
+RISK_CATEGORIES = ["channel_n", "schema_n", "sender_state", "hour_n", "sender_n"]
 RISK_NUMBERS = ["is_late", "no_sent_at", "log_size", "out_of_force"]
 
 
@@ -43,6 +43,7 @@ def envelope_features(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("schema_id").cast("string"), F.lit("none")).alias("schema_n"),
         state.alias("sender_state"),
         F.hour("received_at").cast("string").alias("hour_n"),
+        F.coalesce(F.col("sender_id").cast("string"), F.lit("none")).alias("sender_n"),
         F.coalesce(lag > 86_400, F.lit(False)).cast("double").alias("is_late"),
         F.col("sent_at").isNull().cast("double").alias("no_sent_at"),
         F.log1p("size").alias("log_size"),
@@ -67,11 +68,21 @@ def rejection_risk_model(spark: SparkSession, root: str, cutoff: str = "2025-05-
     vec = VectorAssembler(inputCols=[c + "_v" for c in RISK_CATEGORIES] + RISK_NUMBERS, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[*idx, enc, vec, lr]).fit(train)
+    from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(test)
-    risk = vector_to_array("probability")[1]
-    return scored.select(
+    # Score with the fitted coefficients as plain column expressions: the coefficient vector is
+    # as long as the feature vector (tens of values), and scoring stays in the JVM.
+    fitted = model.stages[-1]
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    features = PipelineModel(stages=model.stages[:-1]).transform(test)
+    margin = F.aggregate(
+        F.zip_with(vector_to_array("features"), F.array(*[F.lit(w) for w in weights]), lambda x, w: x * w),
+        F.lit(float(fitted.intercept)),
+        lambda acc, v: acc + v,
+    )
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return features.select(
         "source_id", "received_at", risk.alias("risk_score"), (risk >= 0.5).alias("predicted_reject"),
         (F.col("label") == 1.0).alias("is_rejected"),
     )

@@ -55,7 +55,7 @@ def rejection_rate_by_sender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_code_daily(spark: SparkSession, root: str) -> DataFrame:
-    d = assessed_deliveries(spark, root).where(~F.col("is_valid"))
+    d = assessed_deliveries(spark, root, codes=True).where(~F.col("is_valid"))
     return d.groupBy(day_of("received_at").alias("day"), "error_code").agg(F.count(F.lit(1)).alias("n_rejected"))
 
 
@@ -252,7 +252,7 @@ def sender_envelope_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_message_headers(spark: SparkSession, root: str) -> DataFrame:
     """Identifiers of rejected but well-formed documents, read without any schema."""
-    d = assessed_deliveries(spark, root, keep_xml=True)
+    d = assessed_deliveries(spark, root, keep_xml=True, codes=True)
     wf = d.where(F.col("error_code").isin("UNKNOWN_SCHEMA", "XSD_VIOLATION"))
     h = wf.select("source_id", xml_header("xml").alias("h"))
 
@@ -270,7 +270,7 @@ def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
     DOCTYPE guard as the first validation.
     """
     registry = registry_of(spark, root)
-    d = assessed_deliveries(spark, root, keep_xml=True).where(F.col("error_code") == "XSD_VIOLATION")
+    d = assessed_deliveries(spark, root, keep_xml=True, codes=True).where(F.col("error_code") == "XSD_VIOLATION")
     checks = []
     for sid, path in sorted(registry.xsd_paths.items()):
         p = F.from_xml(F.col("xml"), _PARSE_SCHEMA, {**_PARSE_OPTIONS, "rowValidationXSDPath": path})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postroom.operators.receipts import return_messages
-from postroom.operators.validation import assess, stage_registry
+from postroom.operators.validation import assess, explain_rejections, stage_registry
 from postroom.sources.tables import load_table
 
 VALID = ("<message><message_id>2</message_id><sender_id>9</sender_id><item><line_no>1</line_no>"
@@ -21,7 +21,8 @@ def registry(spark, sf0001):
 
 def _verdicts(spark, registry, rows):
     df = spark.createDataFrame(rows, "source_id string, schema_id int, xml string")
-    return {r.source_id: (r.is_valid, r.error_code, r.doc) for r in assess(df, registry).collect()}
+    assessed = explain_rejections(assess(df, registry), registry)
+    return {r.source_id: (r.is_valid, r.error_code, r.doc) for r in assessed.collect()}
 
 
 def test_edge_cases(spark, registry, scratch):
@@ -81,7 +82,7 @@ def test_text_fidelity(spark, registry):
 
 def test_receipts_counts(spark, registry):
     df = spark.createDataFrame([("a", 1, VALID), ("b", 1, "<x")], "source_id string, schema_id int, xml string")
-    rows = {r.source_id: tuple(r) for r in return_messages(assess(df, registry)).collect()}
+    rows = {r.source_id: tuple(r) for r in return_messages(explain_rejections(assess(df, registry), registry)).collect()}
     assert rows == {"a": ("a", "ACCEPTED", 1, None), "b": ("b", "REJECTED", 0, "MALFORMED")}
 
 
@@ -91,6 +92,6 @@ def test_one_parse_per_row_and_no_python_on_the_accepted_path(spark, registry, s
     plan = mutations_of(assessed_deliveries(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml(") == len(registry.xsd_paths)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    with_codes = assessed_deliveries(spark, sf0001).select("source_id", "error_code")
+    with_codes = assessed_deliveries(spark, sf0001, codes=True).select("source_id", "error_code")
     plan = with_codes._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml(") == len(registry.xsd_paths)

@@ -470,3 +470,32 @@ WITH d AS (SELECT DISTINCT source_id, sender_id, received_at FROM inbound_messag
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+
+
+# --- further intake reports -------------------------------------------------------------------
+
+
+def sender_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected distinct files per envelope sender and reason, with the sender's share of its
+    own deliveries, so that support can tell each sender what to fix first."""
+    d = assessed_deliveries(spark, root, codes=True)
+    per_sender = d.groupBy("sender_id").agg(F.count(F.lit(1)).alias("n_deliveries"))
+    reasons = d.where(~F.col("is_valid")).groupBy("sender_id", "error_code").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return reasons.join(per_sender, reasons.sender_id.eqNullSafe(per_sender.sender_id)).select(
+        reasons.sender_id, "error_code", "n_rejected",
+        (F.col("n_rejected").cast("double") / F.col("n_deliveries")).alias("share_of_deliveries"),
+    )
+
+
+def schema_version_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival month and declared schema version: distinct files, accepted files, and the
+    version's share of the month's files, to follow the migration off retired versions."""
+    d = assessed_deliveries(spark, root).select("schema_id", "is_valid", month_of("received_at").alias("month"))
+    per_version = d.groupBy("month", "schema_id").agg(
+        F.count(F.lit(1)).alias("n_deliveries"), F.count_if("is_valid").alias("n_accepted")
+    )
+    per_month = d.groupBy("month").agg(F.count(F.lit(1)).alias("n_month"))
+    return per_version.join(per_month, "month").select(
+        "month", "schema_id", "n_deliveries", "n_accepted",
+        (F.col("n_deliveries").cast("double") / F.col("n_month")).alias("share_of_month"),
+    )

@@ -33,13 +33,23 @@ def _folded_form(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: _form(t, True), na_action="ignore")
 
 
+# White space as Python's str.strip() removes it, for the ASCII range.
+_ASCII_SPACE = "\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f "
+
+
 def normalized_form(text: Column | str, casefold: bool = False) -> Column:
     """NFC, surrounding white space removed, then lower-cased (or case-folded).
 
-    Empty results become null so that callers can drop them with one null test.
+    Empty results become null so that callers can drop them with one null test. ASCII text is
+    normalised in the JVM (NFC leaves it unchanged, and Spark's lower-casing agrees with Unicode
+    rules on it); only text with other characters goes to the Python helper.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return (_folded_form if casefold else _lower_form)(col)
+    ascii_only = F.regexp_like(col, F.lit(r"^[\x00-\x7F]*$"))
+    stripped = F.regexp_replace(col, f"^[{_ASCII_SPACE}]+|[{_ASCII_SPACE}]+$", "")
+    fast = F.nullif(F.lower(stripped), F.lit(""))
+    slow = (_folded_form if casefold else _lower_form)(F.when(~ascii_only, col))
+    return F.when(ascii_only, fast).otherwise(slow)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Registries (senders, entities, schema versions) are broadcast only up to this many rows;
 # beyond it the join falls back to a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

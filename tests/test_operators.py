@@ -53,3 +53,22 @@ def test_records_keep_nulls_and_skip_null_keys(spark):
     rec = to_records(df, "mutations", ["message_id", "mutation_index"], ["message_id", "action", "note"]).first()
     assert rec.topic == "mutations" and rec.key == "7:0"
     assert json.loads(rec.value) == {"message_id": 7, "action": None, "note": "é"}
+
+
+def test_normalized_form_matches_python(spark):
+    import unicodedata
+
+    from postroom.functions.text import normalized_form
+
+    # Invented words: ASCII and non-ASCII, odd white space, decomposed and special-cased letters.
+    words = ["Hello", "  World\t", "\x1cGlue\x1f", "", "   ", None, "éte", " Café ", "STRASSE",
+             "Straße", "İstanbul", " x ", "MiXeD Case", "tab\tinside"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = df.select("w", normalized_form("w").alias("f"), normalized_form("w", casefold=True).alias("c")).collect()
+    for r in got:
+        if r.w is None:
+            assert r.f is None and r.c is None
+            continue
+        base = unicodedata.normalize("NFC", r.w).strip()
+        assert r.f == (base.lower() or None), r.w
+        assert r.c == (base.casefold() or None), r.w

@@ -94,7 +94,7 @@ def stage_registry(xsd_table: DataFrame, id_col: str = "schema_id", xsd_col: str
     """Stage the XSDs of a schema registry table for validation.
 
     The registry is small configuration, not data: its size is checked before it is brought to
-    the driver. The XSD texts are written in one job below the session's work folder, one file
+    the Spark driver. The XSD texts are written in one job below the session's work folder, one file
     per version, and the file paths are inlined into the validation expressions. Staged files
     are reused for identical registry content within one application.
     """

@@ -51,24 +51,55 @@ def assessed_rows(spark: SparkSession, root: str) -> DataFrame:
     return assess(spread(inbound), registry_of(spark, root))
 
 
-def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False, codes: bool = False) -> DataFrame:
-    """One assessed row per distinct source_id, with ``error_code`` when ``codes`` is set.
+_MATERIALIZED: dict[tuple, str] = {}
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Count, total size, newest modification time and a hash of the paths of a table's files,
+    read from the file listing only (no content)."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = listing.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path"))
+    ).first()
+    return tuple(str(v) for v in row)
+
+
+def delivery_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The plan behind :func:`staged_deliveries`: validate every row, de-duplicate by
+    source_id, then explain the rejected ones (their text is the only text kept)."""
+    rows = assessed_rows(spark, root).select(
+        *ENVELOPE, "doc", "is_valid", F.when(~F.col("is_valid"), F.col("xml")).alias("xml")
+    )
+    return explain_rejections(dedupe(rows, ["source_id"]), registry_of(spark, root))
+
 
-    Document text survives the de-duplication shuffle only for rejected rows, and only when
-    it is needed: to explain rejections or, with ``keep_xml``, for the quarantine.
+def staged_deliveries(spark: SparkSession, root: str) -> str:
+    """Path of the assessed, de-duplicated deliveries of ``root``, written once per session.
+
+    The table holds the envelope, ``doc``, ``is_valid``, ``error_code`` and, for rejected rows
+    only, the document text. Reports read it instead of validating again; it is rewritten when
+    the input files change (fingerprinted by their listing).
     """
-    rows = assessed_rows(spark, root)
-    cols = ENVELOPE + ["doc", "is_valid"]
-    if keep_xml or codes:
-        rows = rows.select(*cols, F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
-    else:
-        rows = rows.select(*cols)
-    deliveries = dedupe(rows, ["source_id"])
-    if codes:
-        deliveries = explain_rejections(deliveries, registry_of(spark, root))
-        if not keep_xml:
-            deliveries = deliveries.drop("xml")
-    return deliveries
+    root = root.rstrip("/")
+    key = (
+        spark.sparkContext.applicationId,
+        root,
+        table_fingerprint(spark, f"{root}/inbound_messages.parquet"),
+        table_fingerprint(spark, f"{root}/xsd_schemas.parquet"),
+    )
+    if key not in _MATERIALIZED:
+        path = new_folder(spark, "deliveries")
+        delivery_verdicts(spark, root).write.parquet(path)
+        _MATERIALIZED[key] = path
+    return _MATERIALIZED[key]
+
+
+def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False, codes: bool = False) -> DataFrame:
+    """One assessed row per distinct source_id: envelope, ``doc``, ``is_valid``, and
+    ``error_code`` when ``codes`` is set; the text of rejected documents with ``keep_xml``."""
+    staged = spark.read.parquet(staged_deliveries(spark, root))
+    cols = ENVELOPE + ["doc", "is_valid"] + (["error_code"] if codes else []) + (["xml"] if keep_xml else [])
+    return staged.select(*cols)
 
 
 def mutations_of(deliveries: DataFrame, extra=("received_at",)) -> DataFrame:

@@ -87,11 +87,13 @@ def test_receipts_counts(spark, registry):
 
 
 def test_one_parse_per_row_and_no_python_on_the_accepted_path(spark, registry, sf0001):
-    from postroom.plans.intake import mutations_of, assessed_deliveries
-
-    plan = mutations_of(assessed_deliveries(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_xml(") == len(registry.xsd_paths)
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    with_codes = assessed_deliveries(spark, sf0001, codes=True).select("source_id", "error_code")
-    plan = with_codes._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_xml(") == len(registry.xsd_paths)
+    from postroom.plans.intake import delivery_verdicts, mutations_of
+
+    def plan_of(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    accepted_path = plan_of(mutations_of(delivery_verdicts(spark, sf0001).drop("error_code")))
+    assert accepted_path.count("from_xml(") == len(registry.xsd_paths)
+    assert "ArrowEvalPython" not in accepted_path and "BatchEvalPython" not in accepted_path
+    full = plan_of(delivery_verdicts(spark, sf0001))
+    assert full.count("from_xml(") == len(registry.xsd_paths)

@@ -114,14 +114,27 @@ def mutations_of(deliveries: DataFrame, extra=("received_at",)) -> DataFrame:
 # Jobs returning the building blocks' results
 
 
+def row_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """``source_id, is_valid`` for every delivered row, repeats kept.
+
+    Repeated rows of a source_id are exact copies, so each row takes the verdict of its file
+    from the staged deliveries; only the two compact key columns meet in the join.
+    """
+    rows = load_table(spark, root, "inbound_messages").select("source_id")
+    verdicts = assessed_deliveries(spark, root).select("source_id", "is_valid")
+    return rows.join(verdicts, "source_id", "left").select(
+        "source_id", F.coalesce(F.col("is_valid"), F.lit(False)).alias("is_valid")
+    )
+
+
 def xsd_validate(spark: SparkSession, root: str) -> DataFrame:
     """Verdict for every delivered row, repeats kept."""
-    return assessed_rows(spark, root).select("source_id", "is_valid")
+    return row_verdicts(spark, root)
 
 
 def route_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered row tagged with the side it is routed to."""
-    rows = assessed_rows(spark, root)
+    rows = row_verdicts(spark, root)
     return tag_sides(rows, F.col("is_valid"), "accepted", "rejected").select("source_id", "side")
 
 

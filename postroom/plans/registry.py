@@ -25,19 +25,17 @@ def sender_registry_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sender_registry_history(spark: SparkSession, root: str) -> DataFrame:
-    """Build the validity-interval history by merging the change feed year by year into a
-    history table, each merge closing the versions that new ones follow."""
-    versions = _versions(spark, root).withColumn("_month", F.year("updated_at"))
-    months = [r[0] for r in versions.select("_month").distinct().orderBy("_month").collect()]
+    """Build the validity-interval history in two steps: the versions before the newest year
+    form the history table, then the newest year's versions are merged in, closing the
+    versions they follow."""
+    versions = _versions(spark, root)
+    newest = versions.agg(F.max(F.year("updated_at"))).first()[0]
+    if newest is None:
+        return validity_intervals(versions, "sender_id", "updated_at")
+    recent = F.year("updated_at") == newest
     table = SnapshotTable(spark, new_folder(spark, "sender-history"))
-    for month in months:
-        batch = versions.where(F.col("_month") == month).drop("_month")
-        if table.version() is None:
-            table.commit(validity_intervals(batch, "sender_id", "updated_at"))
-        else:
-            table.commit(merge_versions(table.read(), batch, "sender_id", "updated_at"))
-    if table.version() is None:
-        return validity_intervals(versions.drop("_month"), "sender_id", "updated_at")
+    table.commit(validity_intervals(versions.where(~recent), "sender_id", "updated_at"))
+    table.commit(merge_versions(table.read(), versions.where(recent), "sender_id", "updated_at"))
     return table.read()
 
 

@@ -72,3 +72,36 @@ def test_normalized_form_matches_python(spark):
         base = unicodedata.normalize("NFC", r.w).strip()
         assert r.f == (base.lower() or None), r.w
         assert r.c == (base.casefold() or None), r.w
+
+
+def test_history_merge_closes_versions_and_is_idempotent(spark):
+    import datetime as dt
+
+    from postroom.operators.history import merge_versions, validity_intervals
+
+    t = [dt.datetime(2025, m, 1) for m in (1, 2, 3, 4)]
+    # Invented change feed: sender 1 changes twice, sender 2 once.
+    first = spark.createDataFrame([(1, "a", t[0]), (2, "x", t[0])], "sender_id bigint, name string, updated_at timestamp_ntz")
+    later = spark.createDataFrame([(1, "b", t[2]), (1, "c", t[3])], "sender_id bigint, name string, updated_at timestamp_ntz")
+    history = validity_intervals(first, "sender_id", "updated_at")
+    merged = merge_versions(history, later, "sender_id", "updated_at")
+    rows = sorted((r.sender_id, r.name, r.valid_from, r.valid_to, r.is_current) for r in merged.collect())
+    assert rows == [(1, "a", t[0], t[2], False), (1, "b", t[2], t[3], False), (1, "c", t[3], None, True),
+                    (2, "x", t[0], None, True)]
+    again = merge_versions(merged, later, "sender_id", "updated_at")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
+
+
+def test_failed_snapshot_commit_leaves_table_unchanged(spark, scratch):
+    import pytest
+
+    from postroom.operators.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, scratch + "/totals")
+    table.commit(spark.createDataFrame([("a", 1)], "word string, total bigint"))
+    broken = spark.createDataFrame([("b", 2)], "word string, total bigint").withColumn(
+        "total", F.when(F.raise_error(F.lit("merge failed")).isNull(), F.col("total")))
+    with pytest.raises(Exception, match="merge failed"):
+        table.commit(broken)
+    assert table.version() == 1
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]

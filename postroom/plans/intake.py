@@ -31,7 +31,6 @@ from postroom.operators.validation import (
     SchemaRegistry,
     assess,
     explain_rejections,
-    rejection_code,
     spread,
     stage_registry,
 )
@@ -51,7 +50,7 @@ def assessed_rows(spark: SparkSession, root: str) -> DataFrame:
     return assess(spread(inbound), registry_of(spark, root))
 
 
-_MATERIALIZED: dict[tuple, str] = {}
+_MATERIALIZED: dict[tuple, tuple[str, int]] = {}
 
 
 def table_fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -64,22 +63,34 @@ def table_fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(str(v) for v in row)
 
 
-def delivery_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """The plan behind :func:`staged_deliveries`: validate every row, de-duplicate by
-    source_id, then explain the rejected ones (their text is the only text kept)."""
-    rows = assessed_rows(spark, root).select(
-        *ENVELOPE, "doc", "is_valid", F.when(~F.col("is_valid"), F.col("xml")).alias("xml")
+def verdict_plan(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """Validate every row once, de-duplicate by source_id, then explain the rejected rows.
+
+    The result holds the envelope columns present, ``doc``, ``is_valid``, ``error_code`` and,
+    for rejected rows only, the document text.
+    """
+    envelope = [c for c in ENVELOPE if c in messages.columns]
+    rows = assess(spread(messages), registry).select(
+        *envelope, "doc", "is_valid", F.when(~F.col("is_valid"), F.col("xml")).alias("xml")
     )
-    return explain_rejections(dedupe(rows, ["source_id"]), registry_of(spark, root))
+    return explain_rejections(dedupe(rows, ["source_id"]), registry)
 
 
-def staged_deliveries(spark: SparkSession, root: str) -> str:
-    """Path of the assessed, de-duplicated deliveries of ``root``, written once per session.
+def delivery_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`verdict_plan` over the delivery table of ``root``."""
+    return verdict_plan(load_table(spark, root, "inbound_messages"), registry_of(spark, root))
 
-    The table holds the envelope, ``doc``, ``is_valid``, ``error_code`` and, for rejected rows
-    only, the document text. Reports read it instead of validating again; it is rewritten when
-    the input files change (fingerprinted by their listing).
-    """
+
+def stage_batch(messages: DataFrame, registry: SchemaRegistry, staged_path: str) -> int:
+    """Write the staged table of one batch (see :func:`verdict_plan`); returns the number of
+    input rows, counted while the batch is read."""
+    seen = Observation("intake_input")
+    counted = messages.observe(seen, F.count(F.lit(1)).alias("n_rows"))
+    verdict_plan(counted, registry).write.mode("overwrite").parquet(staged_path)
+    return int(seen.get["n_rows"])
+
+
+def _staged(spark: SparkSession, root: str) -> tuple[str, int]:
     root = root.rstrip("/")
     key = (
         spark.sparkContext.applicationId,
@@ -89,11 +100,18 @@ def staged_deliveries(spark: SparkSession, root: str) -> str:
     )
     if key not in _MATERIALIZED:
         path = new_folder(spark, "deliveries")
-        delivery_verdicts(spark, root).write.parquet(path)
-        _MATERIALIZED[key] = path
+        n_rows = stage_batch(load_table(spark, root, "inbound_messages"), registry_of(spark, root), path)
+        _MATERIALIZED[key] = (path, n_rows)
     return _MATERIALIZED[key]
 
 
+def staged_deliveries(spark: SparkSession, root: str) -> str:
+    """Path of the staged deliveries of ``root`` (see :func:`verdict_plan`), written once per
+    session and rewritten when the input files change (fingerprinted by their listing).
+    Reports and the intake job read it instead of validating again."""
+    return _staged(spark, root)[0]
+
+
 def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False, codes: bool = False) -> DataFrame:
     """One assessed row per distinct source_id: envelope, ``doc``, ``is_valid``, and
     ``error_code`` when ``codes`` is set; the text of rejected documents with ``keep_xml``."""
@@ -202,6 +220,7 @@ class IntakeResult:
     out_dir: str
     counts: dict
     batch: str | None = None
+    staged: str | None = None
 
     def path(self, table: str) -> str:
         base = f"{self.out_dir}/{table}"
@@ -221,7 +240,7 @@ class IntakeResult:
 
     @property
     def staged_path(self) -> str:
-        return self.path("staged")
+        return self.staged or self.path("staged")
 
 
 class ReconciliationError(RuntimeError):
@@ -241,22 +260,33 @@ def ingest(
     sent_at, xml``) and write its staged table, quarantine, outbox and receipts below
     ``out_dir``, which belongs to this batch: a rerun replaces all four.
 
-    Each document is validated once; the staged table is the only input of the later writes.
-    Receipts are written last and only after the outbox write succeeded and the counts agree,
-    so a receipt never acknowledges an unpublished mutation. Raises ReconciliationError when
-    accepted + rejected != distinct files, or outbox records != mutations.
+    Each document is validated once, into the staged table; every later write reads that
+    table. See :func:`publish_batch` for the order of the writes and the checks.
     """
-    spark = messages.sparkSession
-    out_dir = out_dir.rstrip("/")
-    result = IntakeResult(out_dir, {}, batch)
-    seen = Observation("intake_input")
-    counted = messages.observe(seen, F.count(F.lit(1)).alias("n_rows"))
-    envelope = [c for c in ENVELOPE if c in messages.columns]
-    rows = assess(spread(counted), registry)
-    rows = rows.select(*envelope, "doc", "is_valid", F.when(~F.col("is_valid"), F.col("xml")).alias("xml"))
-    dedupe(rows, ["source_id"]).write.mode("overwrite").parquet(result.staged_path)
+    staged_path = IntakeResult(out_dir.rstrip("/"), {}, batch).staged_path
+    n_rows = stage_batch(messages, registry, staged_path)
+    return publish_batch(messages.sparkSession, staged_path, out_dir, n_rows, topic, sink, sink_options, batch)
+
+
+def publish_batch(
+    spark: SparkSession,
+    staged_path: str,
+    out_dir: str,
+    n_rows: int,
+    topic: str = "mutations",
+    sink: str = "parquet",
+    sink_options: dict | None = None,
+    batch: str | None = None,
+) -> IntakeResult:
+    """Write quarantine, outbox and, last, receipts of a staged batch.
 
-    staged = spark.read.parquet(result.staged_path)
+    Receipts are written only after the outbox write succeeded and the counts agree, so a
+    receipt never acknowledges an unpublished mutation. Raises ReconciliationError when
+    accepted + rejected != distinct files, outbox records != mutations, or receipts != files.
+    """
+    out_dir = out_dir.rstrip("/")
+    result = IntakeResult(out_dir, {}, batch, staged_path)
+    staged = spark.read.parquet(staged_path)
     verdicts = Observation("intake_verdicts")
     observed = staged.observe(
         verdicts,
@@ -265,12 +295,7 @@ def ingest(
         F.count_if(~F.col("is_valid")).alias("n_rejected"),
         F.coalesce(F.sum(F.when(F.col("is_valid"), F.size("doc.items"))), F.lit(0)).cast("bigint").alias("n_mutations"),
     )
-    schema_col = "schema_id" if "schema_id" in staged.columns else None
-    rejected = observed.where(~F.col("is_valid"))
-    if schema_col is None:
-        rejected = rejected.withColumn("schema_id", F.lit(None).cast("int"))
-    rejected = rejected.withColumn("error_code", rejection_code(registry))
-    validation_errors(rejected).write.mode("overwrite").parquet(result.quarantine_path)
+    validation_errors(observed).write.mode("overwrite").parquet(result.quarantine_path)
 
     sent = Observation("intake_outbox")
     records = mutation_records(mutations_of(staged, extra=()), topic).observe(sent, F.count(F.lit(1)).alias("n_outbox"))
@@ -279,30 +304,32 @@ def ingest(
     else:
         publish(records, sink, **(sink_options or {}))
 
-    counts = {"n_rows": seen.get["n_rows"], **verdicts.get, **sent.get}
+    counts = {"n_rows": n_rows, **verdicts.get, **sent.get}
     if counts["n_accepted"] + counts["n_rejected"] != counts["n_files"]:
         raise ReconciliationError(f"accepted + rejected != files: {counts}")
     if counts["n_outbox"] != counts["n_mutations"]:
         raise ReconciliationError(f"outbox records != mutations: {counts}")
 
-    accepted = return_messages(staged.where("is_valid").withColumn("error_code", F.lit(None).cast("string")))
-    quarantined = spark.read.parquet(result.quarantine_path).select(
-        "source_id", F.lit("REJECTED").alias("status"), F.lit(0).cast("bigint").alias("mutation_count"), "error_code"
-    )
     written = Observation("intake_receipts")
-    accepted.unionByName(quarantined).observe(written, F.count(F.lit(1)).alias("n_receipts")).write.mode(
+    return_messages(staged).observe(written, F.count(F.lit(1)).alias("n_receipts")).write.mode(
         "overwrite"
     ).parquet(result.receipts_path)
     counts.update(written.get)
     if counts["n_receipts"] != counts["n_files"]:
         raise ReconciliationError(f"receipts != files: {counts}")
-    return IntakeResult(out_dir, {k: int(v) for k, v in counts.items()}, batch)
+    return IntakeResult(out_dir, {k: int(v) for k, v in counts.items()}, batch, staged_path)
+
+
+def intake_of(spark: SparkSession, root: str) -> IntakeResult:
+    """One intake batch over the delivery table of ``root``, published from its staged
+    deliveries (validated once per session, shared with the reports)."""
+    staged_path, n_rows = _staged(spark, root)
+    return publish_batch(spark, staged_path, new_folder(spark, "intake"), n_rows)
 
 
 def message_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """Run one intake batch over ``inbound_messages`` and return its stored receipts."""
-    result = ingest(load_table(spark, root, "inbound_messages"), registry_of(spark, root), new_folder(spark, "intake"))
-    return spark.read.parquet(result.receipts_path)
+    return spark.read.parquet(intake_of(spark, root).receipts_path)
 
 
 RECONCILIATION_COLUMNS = ["n_rows", "n_files", "n_accepted", "n_rejected", "n_mutations", "n_outbox", "n_receipts"]
@@ -310,7 +337,7 @@ RECONCILIATION_COLUMNS = ["n_rows", "n_files", "n_accepted", "n_rejected", "n_mu
 
 def ingestion_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Run one intake batch and report the counts that must add up (one row)."""
-    result = ingest(load_table(spark, root, "inbound_messages"), registry_of(spark, root), new_folder(spark, "intake"))
+    result = intake_of(spark, root)
     row = tuple(result.counts[c] for c in RECONCILIATION_COLUMNS)
     return spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in RECONCILIATION_COLUMNS))
 

@@ -3,8 +3,8 @@
 Nodes (for example senders) are linked through shared keys (entities, registration numbers,
 names). Rather than expanding each key into all pairs of its nodes, labels flow node -> key ->
 node: each round, a key takes the smallest label among its nodes and each node the smallest
-label among its keys. After as many rounds as the widest component's diameter, every node
-carries the smallest node id of its component. Each round's labels are checkpointed to the
+label among its keys, then the label of its label (pointer jumping). When no label changes,
+every node carries the smallest node id of its component. Each round's labels are checkpointed to the
 session's checkpoint directory, which cuts the lineage and survives lost executors.
 """
 
@@ -38,12 +38,17 @@ def bipartite_components(
     for _ in range(max_rounds):
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "n", "left").select(
-            "n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
+        stepped = labels.join(offered, "n", "left").select(
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        # Pointer jumping: a node's label is a node of the same component, whose own label is
+        # no larger; taking it halves the remaining distance to the component's minimum.
+        parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("pl"))
+        jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
+            "n", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
         ).checkpoint()
-        labels = updated.select("n", "label")
-        if updated.where("changed").limit(1).count() == 0:
+        labels = jumped.select("n", "label")
+        if jumped.where(F.col("label") < F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")

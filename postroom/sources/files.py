@@ -21,6 +21,12 @@ def _path_part(uri: str) -> str:
     return uri.strip("/")
 
 
+def decoded_path(path_col):
+    """A file path as text sources report it (URI-encoded) decoded back to plain text; '+' is
+    kept, since paths use URI rather than form encoding."""
+    return F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
+
+
 def _relative(path_col, root: str):
     """The part of a file path below ``root`` (paths as Spark reports them, '/' separators)."""
     marker = "/" + _path_part(root) + "/"
@@ -60,6 +66,6 @@ def extract_xml(spark: SparkSession, root: str) -> DataFrame:
     files = (
         spark.read.option("recursiveFileLookup", "true")
         .text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("xml"))
+        .select(decoded_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("xml"))
     )
     return files.select(_relative(F.col("path"), root).alias("source_id"), "xml")

@@ -105,3 +105,17 @@ def test_failed_snapshot_commit_leaves_table_unchanged(spark, scratch):
         table.commit(broken)
     assert table.version() == 1
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+
+
+def test_components_on_a_long_chain(spark):
+    from postroom.operators.graph import bipartite_components
+
+    # An invented path graph: node i and node i + 1 share key i; plus one isolated node.
+    n = 200
+    links = [(i, i) for i in range(n)] + [(i + 1, i) for i in range(n)]
+    df = spark.createDataFrame(links, "node bigint, key bigint")
+    isolated = spark.createDataFrame([(10_000,)], "node bigint")
+    rows = {r.node: (r.component_id, r.component_size) for r in bipartite_components(df, nodes=isolated).collect()}
+    assert len(rows) == n + 2
+    assert all(v == (0, n + 1) for k, v in rows.items() if k != 10_000)
+    assert rows[10_000] == (10_000, 1)

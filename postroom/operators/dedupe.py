@@ -30,3 +30,10 @@ def latest_by(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str])
     return top.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in list(order_cols) + rest]).select(
         *df.columns
     )
+
+
+def upsert_latest(target: DataFrame, batch: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Merge ``batch`` into ``target``: unseen keys are inserted, and a key's row is replaced
+    only by a row that is later by ``order_cols``. Merging the same batch again changes
+    nothing, and merging batches one by one equals one pass over all of them."""
+    return latest_by(target.unionByName(batch.select(*target.columns)), key_cols, order_cols)

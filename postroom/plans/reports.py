@@ -499,3 +499,25 @@ def schema_version_adoption(spark: SparkSession, root: str) -> DataFrame:
         "month", "schema_id", "n_deliveries", "n_accepted",
         (F.col("n_deliveries").cast("double") / F.col("n_month")).alias("share_of_month"),
     )
+
+
+def message_status_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current state per message, kept by merging each arrival month's accepted deliveries
+    into a snapshot table in month order; a later delivery (received_at, then source_id)
+    replaces an earlier one."""
+    from postroom.operators.dedupe import upsert_latest
+    from postroom.operators.snapshots import SnapshotTable
+    from postroom.workspace import new_folder
+
+    acc = _accepted(spark, root).select(
+        F.col("doc.message_id").alias("message_id"), "source_id", "received_at",
+        F.size("doc.items").cast("bigint").alias("mutation_count"), month_of("received_at").alias("month"),
+    )
+    months = [r[0] for r in acc.select("month").distinct().orderBy("month").collect()]
+    table = SnapshotTable(spark, new_folder(spark, "message-status"))
+    state = acc.drop("month").limit(0)
+    for month in months:
+        batch = acc.where(F.col("month") == month).drop("month")
+        current = table.read() if table.version() is not None else state
+        table.commit(upsert_latest(current, batch, ["message_id"], ["received_at", "source_id"]))
+    return table.read() if table.version() is not None else state

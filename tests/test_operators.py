@@ -119,3 +119,16 @@ def test_components_on_a_long_chain(spark):
     assert len(rows) == n + 2
     assert all(v == (0, n + 1) for k, v in rows.items() if k != 10_000)
     assert rows[10_000] == (10_000, 1)
+
+
+def test_upsert_is_idempotent_and_keeps_later_rows(spark):
+    from postroom.operators.dedupe import upsert_latest
+
+    schema = "message_id bigint, source_id string, received_at int, mutation_count bigint"
+    target = spark.createDataFrame([(1, "a", 5, 2), (2, "b", 5, 1)], schema)
+    batch = spark.createDataFrame([(1, "c", 4, 9), (2, "d", 6, 3), (3, "e", 1, 1)], schema)
+    once = upsert_latest(target, batch, ["message_id"], ["received_at", "source_id"])
+    twice = upsert_latest(once, batch, ["message_id"], ["received_at", "source_id"])
+    expected = [(1, "a", 5, 2), (2, "d", 6, 3), (3, "e", 1, 1)]
+    assert sorted(tuple(r) for r in once.collect()) == expected
+    assert sorted(tuple(r) for r in twice.collect()) == expected

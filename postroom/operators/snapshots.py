@@ -16,6 +16,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._committed: int | None = None
 
     @property
     def _log(self) -> str:
@@ -25,7 +26,12 @@ class SnapshotTable:
         return f"{self.path}/snapshots/{version:08d}"
 
     def version(self) -> int | None:
-        """The newest committed snapshot number, or None for a table never committed."""
+        """The newest committed snapshot number, or None for a table never committed.
+
+        A table object remembers the snapshots it committed itself (one writer per table).
+        """
+        if self._committed is not None:
+            return self._committed
         try:
             row = self.spark.read.parquet(self._log).agg(F.max("version")).first()
         except AnalysisException:
@@ -43,4 +49,5 @@ class SnapshotTable:
         v = (self.version() or 0) + 1
         state.write.mode("overwrite").parquet(self._data(v))
         self.spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(self._log)
+        self._committed = v
         return v

@@ -6,8 +6,6 @@ by a small Arrow-batched helper around :mod:`unicodedata`; everything else stays
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +13,25 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-def _form(text, casefold: bool):
-    if text is None:
-        return None
-    text = unicodedata.normalize("NFC", text).strip()
-    text = text.casefold() if casefold else text.lower()
-    return text or None
+def _form_udf(casefold: bool):
+    """The Arrow-batched normaliser. It is built inside this factory so that Spark ships it to
+    the Python workers by value: the workers need no installed copy of this package."""
+
+    def forms(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(text):
+            text = unicodedata.normalize("NFC", text).strip()
+            text = text.casefold() if casefold else text.lower()
+            return text or None
 
+        return texts.map(one, na_action="ignore")
 
-@pandas_udf(T.StringType())
-def _lower_form(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: _form(t, False), na_action="ignore")
+    return pandas_udf(forms, T.StringType())
 
 
-@pandas_udf(T.StringType())
-def _folded_form(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: _form(t, True), na_action="ignore")
+_lower_form = _form_udf(False)
+_folded_form = _form_udf(True)
 
 
 # White space as Python's str.strip() removes it, for the ASCII range.

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from postroom.operators.receipts import return_messages
 from postroom.operators.validation import assess, explain_rejections, stage_registry

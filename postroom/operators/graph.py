@@ -1,58 +1,76 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
-
-Nodes (for example senders) are linked through shared keys (entities, registration numbers,
-names). Rather than expanding each key into all pairs of its nodes, labels flow node -> key ->
-node: each round, a key takes the smallest label among its nodes and each node the smallest
-label among its keys, then the label of its label (pointer jumping). When no label changes,
-every node carries the smallest node id of its component. Each round's labels are checkpointed to the
-session's checkpoint directory, which cuts the lineage and survives lost executors.
+"""Connected components by alternating star contractions.
+
+Every round hangs each node below the smallest neighbour of its smaller neighbours, then gathers
+all smaller neighbours of a node below the smallest one. Whole stretches of a path fold at once,
+so the number of rounds grows with the logarithm of the longest path. Each round is written to
+the session's shared work folder and read back: the plan stays small, Spark sizes the next round
+by what was really written, and lost executors cost no earlier round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.workspace import work_root
+from postroom.workspace import new_folder, saved
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    """The smallest lower neighbour of each node; combined before the shuffle, so a node with
+    very many links is no burden to one task."""
+    return links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    above = _smallest(links)
+    links = links.join(above, links.lo == above.node, "left").select(
+        "hi", F.coalesce("least", "lo").alias("lo")
+    ).distinct()
+    least = _smallest(links)
+    passed_on = links.join(least, links.hi == least.node).where("lo != least")
+    return passed_on.select(F.col("lo").alias("hi"), F.col("least").alias("lo")).unionByName(
+        least.select(F.col("node").alias("hi"), F.col("least").alias("lo"))
+    ).distinct()
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node, component_id`` for every node that an edge links to another one; ``component_id``
+    is the smallest node of the component. Edges with a null end and loops link nothing."""
+    folder = new_folder(edges.sparkSession, "components")
+    links = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
+    )
+    links, before = saved(links.distinct(), f"{folder}/0"), None
+    for turn in count(1):
+        state = links.agg(F.count("hi"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before or state[0] == 0:
+            break
+        links, before = saved(_contract(links), f"{folder}/{turn}"), state
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component_id")).unionByName(
+        links.select(F.col("lo").alias("node"), F.col("lo").alias("component_id")).distinct()
+    )
 
 
 def bipartite_components(
-    links: DataFrame,
-    node: str = "node",
-    key: str = "key",
-    nodes: DataFrame | None = None,
-    max_rounds: int = 200,
+    links: DataFrame, node: str = "node", key: str = "key", nodes: DataFrame | None = None
 ) -> DataFrame:
     """``node, component_id, component_size`` for every node of ``links`` (and of ``nodes``,
-    whose unlinked members form components of their own). ``component_id`` is the smallest
-    node id of the component."""
-    spark = links.sparkSession
-    work_root(spark)
-    edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()
-    ).distinct().checkpoint()
-    all_nodes = edges.select("n")
+    whose unlinked members form components of their own), where nodes are linked by shared keys.
+    Each key links its nodes to its smallest node only, never all pairs of them."""
+    known = links.select(F.col(node).alias("node"), F.col(key).alias("key")).where(
+        F.col("node").isNotNull() & F.col("key").isNotNull()
+    ).distinct()
+    first = known.groupBy("key").agg(F.min("node").alias("first"))
+    components = connected_components(known.join(first, "key"), "node", "first")
+    every = known.select("node")
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(F.col(node).alias("n")))
-    labels = all_nodes.distinct().select("n", F.col("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        stepped = labels.join(offered, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Pointer jumping: a node's label is a node of the same component, whose own label is
-        # no larger; taking it halves the remaining distance to the component's minimum.
-        parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
-            "n", "old", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint()
-        labels = jumped.select("n", "label")
-        if jumped.where(F.col("label") < F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component_id"), "component_size"
+        every = every.unionByName(nodes.select(F.col(node).alias("node")))
+    labelled = every.distinct().join(components, "node", "left").select(
+        "node", F.coalesce("component_id", "node").alias("component_id")
+    )
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select(
+        F.col("node").alias(node), "component_id", "component_size"
     )

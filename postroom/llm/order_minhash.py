@@ -20,53 +20,55 @@ from pyspark.sql import functions as F
 from postroom.llm.shingles import BASE, mixed
 
 K = 6
-LANES = 32
+LANES = 64  # a power of two
 TUPLE = 2
-#: Characters whose runs are ranked at once; of a longer text, each stretch gives its lowest.
-STRETCH = 1 << 20
+#: Characters whose runs are ranked at once; numbers start anew after as many. Within a stretch, a
+#: run's rank and its place share one 64-bit value, so that plain sorting orders both.
+PLACE_BITS = 20
+NO_PLACE = np.uint64((1 << PLACE_BITS) - 1)
 
 
-def _lowest(ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest ranks of each lane, a lane being a range of ranks, and their places."""
-    order = np.argsort(ranks, kind="stable")
-    ranks = ranks[order]
-    lanes = (ranks >> np.uint64(32)) * np.uint64(LANES) >> np.uint64(32)
-    begins = np.searchsorted(lanes, np.arange(LANES, dtype=np.uint64))
-    keep = np.arange(len(ranks)) - begins[lanes.astype(np.int64)] < TUPLE
-    return ranks[keep], places[order[keep]]
+def _lowest(codes: np.ndarray) -> np.ndarray:
+    """The lowest ``TUPLE`` runs of each lane, a row a lane; all ones where there are none."""
+    span = min(K, len(codes))
+    runs = np.zeros(len(codes) - span + 1, np.uint64)
+    for k in range(span):
+        runs *= np.uint64(BASE)
+        runs += codes[k : len(runs) + k]
+    at = np.arange(len(runs), dtype=np.uint64)
+    runs = mixed(runs) & ~NO_PLACE | at
+    runs.sort()
+    again = np.append(False, (runs[1:] ^ runs[:-1]) <= NO_PLACE)
+    if again.any():
+        number = (at - np.maximum.accumulate(np.where(again, np.uint64(0), at)))[again]
+        runs[again] = mixed((runs[again] | NO_PLACE) + number * np.uint64(BASE)) & ~NO_PLACE | runs[again] & NO_PLACE
+        runs.sort()
+    begins = np.searchsorted(runs, np.arange(LANES, dtype=np.uint64) << np.uint64(64 - LANES.bit_length() + 1))
+    taken = begins[:, None] + np.arange(TUPLE)
+    held = taken < np.append(begins[1:], len(runs))[:, None]
+    return np.where(held, runs[np.minimum(taken, len(runs) - 1)], ~np.uint64(0))
 
 
 def signature(text: str) -> np.ndarray:
     """``LANES`` hashes of 32 bits; 0 marks a lane without runs, as short texts have them."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    out = np.zeros(LANES, np.uint32)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1)
     if not len(codes):
-        return out
-    span = min(K, len(codes))
-    runs = np.zeros(len(codes) - span + 1, np.uint64)
-    for k in range(span):
-        runs = runs * np.uint64(BASE) + codes[k : len(runs) + k] + np.uint64(1)
-    runs = mixed(runs)
-    # Number the repeats: only runs that occur again need their place among their like.
-    order = np.argsort(runs, kind="stable")
-    same = np.append(False, runs[order[1:]] == runs[order[:-1]])
-    if same.any():
-        at = np.arange(len(runs))
-        number = at - np.maximum.accumulate(np.where(same, 0, at))
-        runs[order[same]] = mixed(runs[order[same]] + number[same].astype(np.uint64) * np.uint64(BASE))
-    parts = [_lowest(runs[a : a + STRETCH], np.arange(a, min(a + STRETCH, len(runs)))) for a in range(0, len(runs), STRETCH)]
-    ranks, places = parts[0] if len(parts) == 1 else _lowest(*map(np.concatenate, zip(*parts)))
-    lanes = ((ranks >> np.uint64(32)) * np.uint64(LANES) >> np.uint64(32)).astype(np.int64)
-    order = np.lexsort((places, lanes))
-    ranks, lanes = ranks[order], lanes[order]
-    first = np.append(True, lanes[1:] != lanes[:-1])
-    begins = np.flatnonzero(first)
-    tuples = ranks[begins]
+        return np.zeros(LANES, np.uint32)
+    size = (1 << PLACE_BITS) - 1
+    low = _lowest(codes[:size])
+    places = low & NO_PLACE
+    for start in range(size, len(codes), size):
+        more = _lowest(codes[start : start + size])
+        low, places = np.hstack([low, more]), np.hstack([places, (more & NO_PLACE) + np.uint64(start)])
+        best = np.argsort(low | NO_PLACE, axis=1, kind="stable")[:, :TUPLE]
+        low, places = np.take_along_axis(low, best, 1), np.take_along_axis(places, best, 1)
+    none = low == ~np.uint64(0)
+    order = np.argsort(np.where(none, ~np.uint64(0), places), axis=1, kind="stable")
+    ranks = np.take_along_axis(low | NO_PLACE, order, 1)
+    total = ranks[:, 0]
     for k in range(1, TUPLE):
-        more = np.append(begins[1:], len(lanes)) - begins > k
-        tuples[more] = mixed(tuples[more] * np.uint64(BASE) + ranks[begins[more] + k])
-    out[lanes[begins]] = np.maximum(tuples >> np.uint64(32), np.uint64(1)).astype(np.uint32)
-    return out
+        total = np.where(ranks[:, k] == ~np.uint64(0), total, mixed(total * np.uint64(BASE) + ranks[:, k]))
+    return np.where(none.all(axis=1), np.uint64(0), np.maximum(total >> np.uint64(32), np.uint64(1))).astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -3,48 +3,50 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
-import pytest
 
-from postroom.llm import order_minhash
-from postroom.llm.order_minhash import K, LANES, TUPLE, edit_likeness, fingerprints, likeness, signature
+from postroom.llm.order_minhash import K, LANES, NO_PLACE, TUPLE, edit_likeness, fingerprints, likeness, signature
 from postroom.llm.shingles import BASE, mixed
 
 
-def plain_lanes(text):
-    """The places of the runs that each lane keeps, in text order, by the definition."""
-    seen, lanes, span = Counter(), {}, min(K, len(text))
+def scattered(value):
+    return int(mixed(np.array([value % 2**64], np.uint64))[0]) | int(NO_PLACE)
+
+
+def plain_signature(text):
+    """By the definition, one run after the other."""
+    seen, lanes, span, out = Counter(), {}, min(K, len(text)), [0] * LANES
     for at in range(len(text) - span + 1 if text else 0):
         value = 0
         for c in text[at : at + span]:
-            value = (value * BASE + ord(c) + 1) % 2**64
-        value = int(mixed(np.array([value], np.uint64))[0])
+            value = value * BASE + ord(c) + 1
+        value = scattered(value)
         number = seen[value]
         seen[value] += 1
         if number:
-            value = int(mixed(np.array([(value + number * BASE) % 2**64], np.uint64))[0])
-        lanes.setdefault((value >> 32) * LANES >> 32, []).append((value, at))
-    return {k: [v for v, _ in sorted(sorted(x)[:TUPLE], key=lambda p: p[1])] for k, x in lanes.items()}
-
-
-def plain_signature(text):
-    out = [0] * LANES
-    for lane, values in plain_lanes(text).items():
-        total = values[0]
-        for v in values[1:]:
-            total = int(mixed(np.array([(total * BASE + v) % 2**64], np.uint64))[0])
-        out[lane] = max(total >> 32, 1)
+            value = scattered(value + number * BASE)
+        lanes.setdefault(value * LANES >> 64, []).append((value, at))
+    for lane, runs in lanes.items():
+        first, *rest = [v for v, _ in sorted(sorted(runs)[:TUPLE], key=lambda p: p[1])]
+        for v in rest:
+            first = int(mixed(np.array([(first * BASE + v) % 2**64], np.uint64))[0])
+        out[lane] = max(first >> 32, 1)
     return out
 
 
-@pytest.mark.parametrize("stretch", [1 << 20, 50])
-def test_signature_by_definition(monkeypatch, stretch):
-    monkeypatch.setattr(order_minhash, "STRETCH", stretch)
+def test_signature_by_definition():
     r = random.Random(1)
     texts = ["", "a", "aaaaaaaaaaaaaaaaaaaa", "é\U0001f600" * 30] + ["".join(r.choices("abc ", k=r.randint(1, 400))) for _ in range(60)]
     for text in texts:
         assert signature(text).tolist() == plain_signature(text)
 
 
+def test_long_texts_are_ranked_in_stretches():
+    r = random.Random(4)
+    text = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=3_000_000))
+    assert likeness(signature(text), signature(text[:2_900_000] + "#" * 100_000)) > 0.8
+    assert likeness(signature(text), signature(text[::-1])) < 0.1
+
+
 def test_likeness_falls_with_edits_and_moves():
     r = random.Random(2)
     text = "".join(r.choices("abcdefghijklmnop ", k=4000))

@@ -11,9 +11,10 @@ join finds every such link between different sets and treats sets by size:
   by itself, so it makes no long list.
 - **The boundary** is the smallest size for which enumerating subsets costs more than the lists.
 
-Within a list, sets are first compared with the list's smallest set only. Then the sets of a list
-that are still in different groups are compared with each other. Sets of one group need no
-further comparison, so large groups of near copies never turn into all their pairs.
+Within a list, sets are compared with the most central one only. That leaves their differences from
+it, which are small. Two sets that are similar to each other, but not both to the centre, must differ
+from it in some of the same shingles. So their differences are joined in turn, rare shingles first, and
+large groups of near copies never turn into all their pairs.
 
 Every candidate is verified on its whole shingle sets.
 """
@@ -130,6 +131,16 @@ def _members(sets: DataFrame, shared: DataFrame) -> DataFrame:
     return rows.join(shared, "key")
 
 
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add to each list its ``centre``, the set that meets most others over all of its lists. Of an
+    original and its edited copies that is the original, which resembles each copy more than the
+    copies resemble each other."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    met = members.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("centre"))
+    return members.join(centres, "key")
+
+
 def _whole_sets(docs: DataFrame, holders: DataFrame, length: int) -> DataFrame:
     """``set_id, shingles`` of the sets in ``holders``, each from the one document named there."""
     table = bit_table(holders, "doc_id")
@@ -144,15 +155,41 @@ def _whole_sets(docs: DataFrame, holders: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(whole, "doc_id long, shingles array<long>").join(holders, "doc_id").select("set_id", "shingles")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
-    common = F.size(F.array_intersect("in_a", "in_b"))
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``, whether they are ``similar``, and what each has alone: ``only_a``, ``only_b``."""
+    common = F.size("in_a") - F.size("only_a")
     return (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("in_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b")), "b")
-        .where(100 * common >= percent * (F.size("in_a") + F.size("in_b") - common))
-        .select("a", "b")
+        .withColumns({"only_a": F.array_except("in_a", "in_b"), "only_b": F.array_except("in_b", "in_a")})
+        .select("a", "b", (100 * common >= percent * (F.size("in_b") + F.size("only_a"))).alias("similar"), "only_a", "only_b")
+    )
+
+
+def _between_members(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that were compared with the same centre ``a`` and may be similar to each
+    other, though in different groups.
+
+    Let x and y differ from the centre in u and v shingles, and y be not similar to it. Then x and y
+    differ in u + v shingles less twice those that both differences share. For them to be similar, the
+    share must be at least u * percent / (100 + percent). So y must hold one of x's first shingles,
+    however these are ordered, if only that many less one are left out. Rare ones come first, as those
+    that the centre alone has or lacks are in all differences."""
+    members = compared.join(groups, compared.b == groups.node, "left").select(
+        "a", "similar", F.col("b").alias("member"), F.coalesce("component_id", "b").alias("group"), F.concat("only_b", "only_a").alias("differing")
+    )
+    single = members.select("a", "member", F.explode("differing").alias("shingle"))
+    counts = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("held_by"))
+    ordered = single.join(counts, ["a", "shingle"]).groupBy("a", "member").agg(
+        F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("differing")
     )
+    size = F.size("differing")
+    first = F.slice("differing", 1, size - F.ceil(size * percent / (100 + percent)).cast("int") + 1)
+    marks = ordered.join(members.select("a", "member", "similar", "group"), ["a", "member"])
+    x = marks.select("a", F.col("member").alias("x"), F.col("group").alias("x_group"), F.inline(first)).where("held_by > 1")
+    y = marks.where("NOT similar").select("a", F.col("member").alias("y"), F.col("group").alias("y_group"), F.inline("differing")).where("held_by > 1")
+    x, y = x.drop("held_by"), y.drop("held_by")
+    return x.join(y, ["a", "shingle"]).where("x_group != y_group").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -171,10 +208,11 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
     # A list is of interest once it holds two different sets.
     shared = filled.select("set_id", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("set_id").alias("a"), F.max("set_id").alias("last")
-    ).where("a < last").select("key", "a")
+        F.min("set_id").alias("first"), F.max("set_id").alias("last")
+    ).where("first < last").select("key")
     shared = saved(shared, f"{folder}/lists")
     members = saved(_members(filled, shared), f"{folder}/members")
+    members = saved(_with_centres(members), f"{folder}/centred")
 
     holders = members.select("set_id").distinct().join(
         filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"
@@ -182,21 +220,11 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     holders = saved(holders, f"{folder}/holders")
     whole = saved(_whole_sets(docs, holders, length), f"{folder}/shingles")
 
-    first = members.where("a < set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = saved(_linked(first, whole, percent), f"{folder}/first-links")
-    groups = connected_components(links)
-
-    # What is left: sets of one list that are in different groups and were not compared yet.
-    grouped = members.join(groups, members.set_id == groups.node, "left").select(
-        "key", "a", "set_id", F.coalesce("component_id", "set_id").alias("group")
-    )
-    split = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_lists = saved(grouped.where("a < set_id").join(split.select("key"), "key"), f"{folder}/open-lists")
-    other = open_lists.select("key", F.col("set_id").alias("b"), F.col("group").alias("other"))
-    rest = open_lists.join(other, "key").where("set_id < b AND group != other").select(
-        F.col("set_id").alias("a"), "b"
-    ).distinct()
-    links = links.unionByName(saved(_linked(rest, whole, percent), f"{folder}/further-links"))
+    first = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+    compared = saved(_compared(first, whole, percent), f"{folder}/compared")
+    links = compared.where("similar").select("a", "b")
+    rest = saved(_between_members(compared, connected_components(links), percent), f"{folder}/between")
+    links = links.unionByName(saved(_compared(rest, whole, percent).where("similar").select("a", "b"), f"{folder}/links"))
 
     groups = connected_components(links)
     placed = filled.select("doc_id", "n_shingles", "set_id").join(groups, filled.set_id == groups.node, "left").select(

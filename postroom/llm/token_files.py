@@ -36,8 +36,8 @@ BATCH_SEQUENCES = 256
 #: Text bytes behind one pair of files.
 PART_BYTES = 64 << 20
 #: Text bytes whose words are looked up together, and the most words remembered in a task.
-SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 1 << 20
+SLICE_BYTES = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 #: A space before anything but a visible character. Elsewhere, a space starts a new word for the
 #: tokenizer, and the ids of a text are those of its words.
 ODD_SPACE = r" ([\s\pZ\x1c-\x1f\x85]|$)"

@@ -46,8 +46,8 @@ def normalized_form(text: Column | str, casefold: bool = False) -> Column:
     rules on it); only text with other characters goes to the Python helper.
     """
     col = F.col(text) if isinstance(text, str) else text
-    ascii_only = F.regexp_like(col, F.lit(r"^[\x00-\x7F]*$"))
-    stripped = F.regexp_replace(col, f"^[{_ASCII_SPACE}]+|[{_ASCII_SPACE}]+$", "")
+    ascii_only = F.regexp_like(col, F.lit(r"^[\x00-\x7F]*\z"))
+    stripped = F.regexp_replace(col, f"^[{_ASCII_SPACE}]+|[{_ASCII_SPACE}]+\\z", "")
     fast = F.nullif(F.lower(stripped), F.lit(""))
     slow = (_folded_form if casefold else _lower_form)(F.when(~ascii_only, col))
     return F.when(ascii_only, fast).otherwise(slow)
@@ -56,7 +56,7 @@ def normalized_form(text: Column | str, casefold: bool = False) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True for null, empty or white-space-only text."""
     col = F.col(text) if isinstance(text, str) else text
-    return col.isNull() | F.regexp_like(col, F.lit(r"(?U)^\s*$"))
+    return col.isNull() | F.regexp_like(col, F.lit(r"(?U)^\s*\z"))
 
 
 def only_digits(text: Column | str) -> Column:
@@ -69,4 +69,4 @@ def only_digits(text: Column | str) -> Column:
 def strip_space(text: Column | str) -> Column:
     """The text without leading and trailing white space (Unicode white space included)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")

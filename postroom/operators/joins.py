@@ -1,19 +1,8 @@
-"""Join helpers: size-checked broadcast and the as-of (validity interval) join."""
+"""The as-of (validity interval) join."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Registries (senders, entities, schema versions) are broadcast only up to this many rows;
-# beyond it the join falls back to a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (counted, not guessed)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def as_of_join(
@@ -31,7 +20,7 @@ def as_of_join(
     ``intervals`` holds non-overlapping ``[valid_from, valid_to)`` per key, ``valid_to`` null for
     the open last one, so every left row meets at most one interval: the version in force.
     """
-    right = broadcast_if_small(intervals)
+    right = intervals
     cond: Column = (
         (left[left_key] == right[right_key])
         & (right[valid_from] <= left[left_time])

@@ -2,7 +2,7 @@
 
 Run as a script::
 
-    spark-submit -m postroom.plans.etl --JOB_NAME copy --source_path SRC --target_path DST
+    python -m postroom.plans.etl --JOB_NAME copy --source_path SRC --target_path DST
 """
 
 from __future__ import annotations

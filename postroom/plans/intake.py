@@ -58,7 +58,7 @@ def table_fingerprint(spark: SparkSession, path: str) -> tuple:
     read from the file listing only (no content)."""
     listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     row = listing.agg(
-        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path"))
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.bit_xor(F.xxhash64("path"))
     ).first()
     return tuple(str(v) for v in row)
 
@@ -84,6 +84,9 @@ def delivery_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def stage_batch(messages: DataFrame, registry: SchemaRegistry, staged_path: str) -> int:
     """Write the staged table of one batch (see :func:`verdict_plan`); returns the number of
     input rows, counted while the batch is read."""
+    if messages.isEmpty():  # nothing is read, so nothing could be counted on the way
+        verdict_plan(messages, registry).write.mode("overwrite").parquet(staged_path)
+        return 0
     seen = Observation("intake_input")
     counted = messages.observe(seen, F.count(F.lit(1)).alias("n_rows"))
     verdict_plan(counted, registry).write.mode("overwrite").parquet(staged_path)
@@ -133,16 +136,9 @@ def mutations_of(deliveries: DataFrame, extra=("received_at",)) -> DataFrame:
 
 
 def row_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """``source_id, is_valid`` for every delivered row, repeats kept.
-
-    Repeated rows of a source_id are exact copies, so each row takes the verdict of its file
-    from the staged deliveries; only the two compact key columns meet in the join.
-    """
-    rows = load_table(spark, root, "inbound_messages").select("source_id")
-    verdicts = assessed_deliveries(spark, root).select("source_id", "is_valid")
-    return rows.join(verdicts, "source_id", "left").select(
-        "source_id", F.coalesce(F.col("is_valid"), F.lit(False)).alias("is_valid")
-    )
+    """``source_id, is_valid`` for every delivered row, repeats kept. Each row is validated where
+    it is read, so nothing is joined."""
+    return assessed_rows(spark, root).select("source_id", "is_valid")
 
 
 def xsd_validate(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from postroom.functions.calendar import day_of, weekday_of
 from postroom.functions.text import strip_space
 from postroom.operators.dedupe import dedupe
 from postroom.operators.history import distinct_versions, validity_intervals
-from postroom.operators.joins import as_of_join, broadcast_if_small
+from postroom.operators.joins import as_of_join
 from postroom.plans.intake import assessed_deliveries
 from postroom.sources.tables import load_table
 
@@ -28,8 +28,8 @@ def envelope_features(spark: SparkSession, root: str) -> DataFrame:
     iv = validity_intervals(senders, "sender_id", "updated_at").select(
         F.col("sender_id").alias("v_sender"), "valid_from", "valid_to", F.col("is_active").alias("v_active"))
     d = as_of_join(d, iv, "sender_id", "received_at", "v_sender")
-    versions = broadcast_if_small(load_table(spark, root, "xsd_schemas").select(
-        F.col("schema_id").alias("x_id"), "published_at", "retired_at"), 10_000)
+    versions = load_table(spark, root, "xsd_schemas").select(
+        F.col("schema_id").alias("x_id"), "published_at", "retired_at")
     d = d.join(versions, d.schema_id == versions.x_id, "left")
     lag = F.timestamp_diff("SECOND", F.col("sent_at"), F.col("received_at"))
     state = (F.when(F.col("sender_id").isNull(), "null").when(F.col("v_sender").isNull(), "unregistered")
@@ -89,22 +89,25 @@ def rejection_risk_model(spark: SparkSession, root: str, cutoff: str = "2025-05-
 
 
 def sender_volume_forecast(
-    spark: SparkSession, root: str, horizon_days: int = 28, history_weeks: int = 8, as_of: str | None = None
+    spark: SparkSession, root: str, horizon_days: int = 28, fading: float = 0.8, as_of: str | None = None
 ) -> DataFrame:
-    """Forecast each sender's daily deliveries for ``horizon_days`` after ``as_of`` (default:
-    the last arrival day) as the mean of the same weekday over the last ``history_weeks`` weeks,
-    days without deliveries counting 0. ``sender_id, day, forecast``."""
+    """Forecast each sender's daily deliveries for ``horizon_days`` after ``as_of`` (default: the last
+    arrival day) as the weighted mean of the same weekday over the whole history, days without
+    deliveries counting 0. Each week weighs ``fading`` times the next one. ``sender_id, day,
+    forecast``."""
     d = dedupe(load_table(spark, root, "inbound_messages").select("source_id", "sender_id", "received_at"),
                ["source_id"]).where(F.col("sender_id").isNotNull())
-    if as_of is None:
-        as_of = d.agg(F.max(day_of("received_at"))).first()[0].isoformat()
-    end = F.lit(as_of).cast("date")
-    start = F.date_sub(end, 7 * history_weeks - 1)
-    recent = d.where((day_of("received_at") >= start) & (day_of("received_at") <= end))
-    daily = recent.groupBy("sender_id", day_of("received_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    per_weekday = daily.groupBy("sender_id", weekday_of("day").alias("weekday")).agg(F.sum("n").alias("n"))
+    first, last = d.agg(F.min(day_of("received_at")), F.max(day_of("received_at"))).first()
+    end = F.lit(as_of or last).cast("date")
+    age = F.floor(F.date_diff(end, day_of("received_at")) / 7)
+    past = d.where(day_of("received_at") <= end)
+    per_weekday = past.groupBy("sender_id", weekday_of("received_at").alias("weekday")).agg(
+        F.sum(F.pow(F.lit(fading), age)).alias("n")
+    )
+    weeks = F.floor(F.date_diff(end, F.lit(first).cast("date")) / 7) + 1
+    weight = (1 - F.pow(F.lit(fading), weeks)) / (1 - fading)
     senders = d.select("sender_id").distinct()
     future = senders.select("sender_id", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("day"))
     future = future.withColumn("weekday", weekday_of("day"))
     j = future.join(per_weekday, ["sender_id", "weekday"], "left")
-    return j.select("sender_id", "day", (F.coalesce(F.col("n"), F.lit(0)) / F.lit(history_weeks)).cast("double").alias("forecast"))
+    return j.select("sender_id", "day", (F.coalesce("n", F.lit(0.0)) / weight).cast("double").alias("forecast"))

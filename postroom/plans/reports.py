@@ -16,7 +16,7 @@ from postroom.functions.text import strip_space
 from postroom.functions.xmlcheck import xml_header
 from postroom.operators.dedupe import dedupe
 from postroom.operators.history import distinct_versions, latest_versions, validity_intervals
-from postroom.operators.joins import as_of_join, broadcast_if_small
+from postroom.operators.joins import as_of_join
 from postroom.operators.validation import _PARSE_SCHEMA, _PARSE_OPTIONS, _CORRUPT
 from postroom.plans.intake import assessed_deliveries, mutations_of, registry_of
 from postroom.sources.tables import load_table
@@ -95,9 +95,11 @@ def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Document sizes in power-of-two buckets; the bucket comes from the bit length, exactly."""
-    d = _deliveries(spark, root, "xml")
-    size = F.coalesce(F.octet_length("xml"), F.lit(0)).cast("bigint")
+    """Document sizes in power-of-two buckets; the bucket comes from the bit length, exactly.
+    Documents are measured where they are read, and only their sizes are de-duplicated."""
+    measured = F.coalesce(F.octet_length("xml"), F.lit(0)).cast("bigint").alias("size")
+    d = dedupe(load_table(spark, root, "inbound_messages").select("source_id", measured), ["source_id"])
+    size = F.col("size")
     bucket = F.when(size == 0, F.lit(0).cast("bigint")).otherwise(
         F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("bigint")
     )
@@ -116,9 +118,7 @@ def late_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def retired_schema_usage(spark: SparkSession, root: str) -> DataFrame:
     d = _deliveries(spark, root, "schema_id", "received_at")
-    versions = broadcast_if_small(
-        load_table(spark, root, "xsd_schemas").select("schema_id", "published_at", "retired_at"), 10_000
-    )
+    versions = load_table(spark, root, "xsd_schemas").select("schema_id", "published_at", "retired_at")
     joined = d.join(versions, "schema_id")
     out_of_force = (F.col("received_at") < F.col("published_at")) | (
         F.col("retired_at").isNotNull() & (F.col("received_at") >= F.col("retired_at"))
@@ -297,9 +297,7 @@ def unknown_sender_messages(spark: SparkSession, root: str) -> DataFrame:
     iv = _sender_intervals(spark, root).select(
         F.col("sender_id").alias("v_sender"), "valid_from", "valid_to", F.col("is_active").alias("v_active")
     )
-    known = broadcast_if_small(
-        load_table(spark, root, "senders").groupBy(F.col("sender_id").alias("k_sender")).agg(F.lit(True).alias("known"))
-    )
+    known = load_table(spark, root, "senders").groupBy(F.col("sender_id").alias("k_sender")).agg(F.lit(True).alias("known"))
     j = as_of_join(d, iv, "sender_id", "received_at", "v_sender").join(
         known, F.col("sender_id") == F.col("k_sender"), "left"
     )
@@ -329,9 +327,7 @@ def mutations_enriched(spark: SparkSession, root: str) -> DataFrame:
     items = enriched.select(
         "source_id", "sender_name", "sender_active", F.posexplode("items").alias("mutation_index", "it")
     )
-    entities = broadcast_if_small(
-        load_table(spark, root, "entities").select(F.col("entity_id").alias("e_id"), F.col("status").alias("entity_status"))
-    )
+    entities = load_table(spark, root, "entities").select(F.col("entity_id").alias("e_id"), F.col("status").alias("entity_status"))
     out = items.join(entities, F.col("it.entity_id") == F.col("e_id"), "left")
     return out.select(
         "source_id", F.col("mutation_index").cast("int").alias("mutation_index"),
@@ -342,9 +338,7 @@ def mutations_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_reference_check(spark: SparkSession, root: str) -> DataFrame:
     m = mutations_of(assessed_deliveries(spark, root), extra=())
-    owners = broadcast_if_small(
-        load_table(spark, root, "entities").select(F.col("entity_id").alias("e_id"), F.col("sender_id").alias("owner"))
-    )
+    owners = load_table(spark, root, "entities").select(F.col("entity_id").alias("e_id"), F.col("sender_id").alias("owner"))
     j = m.join(owners, F.col("entity_id") == F.col("e_id"), "left")
     reason = F.when(F.col("e_id").isNull(), "UNKNOWN_ENTITY").when(
         ~F.col("owner").eqNullSafe(F.col("sender_id")), "OTHER_SENDER"

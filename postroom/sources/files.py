@@ -29,9 +29,8 @@ def decoded_path(path_col):
 
 def _relative(path_col, root: str):
     """The part of a file path below ``root`` (paths as Spark reports them, '/' separators)."""
-    marker = "/" + _path_part(root) + "/"
-    start = F.instr(path_col, F.lit(marker)) + F.lit(len(marker))
-    return F.substring(path_col, start, F.lit(1 << 30))
+    plain = F.regexp_replace(path_col, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?/*", "")
+    return F.substring(plain, len(_path_part(root)) + 2, 1 << 30)
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

@@ -1,6 +1,5 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
-from postroom.operators.joins import broadcast_if_small
 from postroom.operators.validation import spread
 from postroom.plans import reports, storage
 
@@ -22,19 +21,6 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "StringStartsWith(object_" in plan
 
 
-def test_broadcast_only_below_the_checked_size(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _physical(hinted)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        unhinted = big.join(broadcast_if_small(small, max_rows=1), "k")
-        assert "BroadcastHashJoin" not in _physical(unhinted)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_spread_only_under_partitioned_input(spark):
     target = spark.sparkContext.defaultParallelism
     one = spark.range(100).coalesce(1)

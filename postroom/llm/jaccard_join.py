@@ -223,7 +223,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     first = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
     compared = saved(_compared(first, whole, percent), f"{folder}/compared")
     links = compared.where("similar").select("a", "b")
-    rest = saved(_between_members(compared, connected_components(links), percent), f"{folder}/between")
+    # Only lists with two sets besides the centre can hold a link that was not seen yet.
+    others = members.where("centre != set_id")
+    crowded = others.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
+    meeting = others.join(crowded, "key").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+    open_ = compared.join(meeting, ["a", "b"], "left_semi")
+    rest = saved(_between_members(open_, connected_components(links), percent), f"{folder}/between")
     links = links.unionByName(saved(_compared(rest, whole, percent).where("similar").select("a", "b"), f"{folder}/links"))
 
     groups = connected_components(links)

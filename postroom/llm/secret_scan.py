@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.workspace import new_folder, saved
+
 LEAST_LENGTH = 16
 VALUE = rf"([A-Za-z0-9+/_-]{{{LEAST_LENGTH},}})"
 #: A word is in the dictionary if all documents together hold it so often.
@@ -109,7 +111,9 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Null and empty texts have no candidates, and a null path counts as empty. Repeated rows are scanned
     each. Without reviewed findings every candidate is reported with probability 1."""
-    described = describe(find_candidates(docs), docs)
+    folder = new_folder(docs.sparkSession, "secret-scan")
+    candidates = saved(find_candidates(docs), f"{folder}/candidates")
+    described = saved(describe(candidates, docs), f"{folder}/described")
     model = learn_forest(described, findings)
     judged = described.withColumn("probability", F.lit(1.0)) if model is None else model.transform(described).withColumn(
         "probability", F.get(vector_to_array("chances"), F.lit(1))

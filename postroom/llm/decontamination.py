@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.workspace import new_folder, saved
+
 WINDOW = 6
 #: The share of a question's words and slots that must agree.
 LEAST_AGREEMENT = 0.5
@@ -77,6 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_AGREE
         _sieved(read, "hash", asked, "hash").withColumnRenamed("place", "read_at").join(asked, "hash")
         .select("doc_id", "item_id", (F.col("read_at") - F.col("place")).alias("shift")).distinct()
     )
+    places = saved(places, f"{new_folder(docs.sparkSession, 'leaks')}/places")  # it is used twice
 
     # Only the documents with a shared window are read again, with the values of their slots.
     words = _sieved(docs, "doc_id", places, "doc_id").select("doc_id", template_words(F.col("text"), True).alias("words"))

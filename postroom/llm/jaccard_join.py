@@ -11,12 +11,12 @@ join finds every such link between different sets and treats sets by size:
   by itself, so it makes no long list.
 - **The boundary** is the smallest size for which enumerating subsets costs more than the lists.
 
-Within a list, sets are compared with the most central one only. That leaves their differences from
-it, which are small. Two sets that are similar to each other, but not both to the centre, must differ
-from it in some of the same shingles. So their differences are joined in turn, rare shingles first, and
-large groups of near copies never turn into all their pairs.
+Within a list, all sets are first compared with the most central one, which joins large groups of near
+copies without all their pairs. What the list holds of other groups is then compared in chunks.
 
-Every candidate is verified on its whole shingle sets.
+A set's sketch has about one bit for each of its shingles: whether an even or odd number of them falls
+on it. Sketches differ in no more bits than their sets differ in shingles, so most candidates can be
+ruled out by sketches alone, without losing a link. The others are verified on their whole shingle sets.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ from postroom.workspace import new_folder, saved
 
 #: Looking a set up in its lists also means verifying what is found: about so many rows' work.
 VERIFY_ROWS = 4
+#: Sets of a list that are compared at once, and the bytes that their sketches are folded to.
+CHUNK_SETS = 128
+CHUNK_SKETCH_BYTES = 512
 
 
 class SetKeys:
@@ -98,22 +101,34 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Which of 64 or more bits an odd number of the shingles falls on."""
+    bits = max(64, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1 == 1).tobytes()
+
+
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch that the same set has in ``size`` bytes, a power of two."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     flat = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32), flat)
 
 
 def _shingled(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys``."""
+    """``doc_id, n_shingles, set_id, sketch, keys``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, keys = WordHasher(), SetKeys(percent)
         for batch in batches:
-            found = [(len(s), _set_id(s), keys.of(s)) for w in hasher.many(x.as_py() for x in batch["text"]) for s in [shingle_set(w, length)]]
-            columns = [batch["doc_id"], pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()), _lists([x[2] for x in found])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "keys"])
+            found = [(len(s), _set_id(s), _sketch(s), keys.of(s)) for w in hasher.many(x.as_py() for x in batch["text"]) for s in [shingle_set(w, length)]]
+            sizes, ids, sketches, held = zip(*found) if found else ((), (), (), ())
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), _lists(list(held))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "keys"])
 
-    return docs.mapInArrow(sets, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.mapInArrow(sets, "doc_id long, n_shingles long, set_id long, sketch binary, keys array<long>")
 
 
 def _members(sets: DataFrame, shared: DataFrame) -> DataFrame:
@@ -155,41 +170,86 @@ def _whole_sets(docs: DataFrame, holders: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(whole, "doc_id long, shingles array<long>").join(holders, "doc_id").select("set_id", "shingles")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``, whether they are ``similar``, and what each has alone: ``only_a``, ``only_b``."""
-    common = F.size("in_a") - F.size("only_a")
-    return (
+def _may_be_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that their sketches do not rule out."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = [
+                int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum())
+                for x, y in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
+                for size in [min(len(x), len(y))]
+            ]
+            close = np.array(differing, np.int64) * (100 + percent) <= batch["size"].to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    a, b = (sketches.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    joined = pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("size"))
+    return joined.mapInArrow(kept, "a long, b long")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar."""
+    pairs = saved(_may_be_similar(pairs, sketches, percent), f"{folder}/pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    holders = saved(sketches.join(needed, "set_id").select("set_id", "doc_id"), f"{folder}/holders")
+    sets = saved(_whole_sets(docs, holders, length), f"{folder}/shingles")
+    common = F.size(F.array_intersect("in_a", "in_b"))
+    verified = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("in_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b")), "b")
-        .withColumns({"only_a": F.array_except("in_a", "in_b"), "only_b": F.array_except("in_b", "in_a")})
-        .select("a", "b", (100 * common >= percent * (F.size("in_b") + F.size("only_a"))).alias("similar"), "only_a", "only_b")
+        .where((100 + percent) * common >= percent * (F.size("in_a") + F.size("in_b")))
     )
+    return saved(verified.select("a", "b"), f"{folder}/links")
 
 
-def _between_members(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets that were compared with the same centre ``a`` and may be similar to each
-    other, though in different groups.
+def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a list, lie in different groups, and may be similar.
 
-    Let x and y differ from the centre in u and v shingles, and y be not similar to it. Then x and y
-    differ in u + v shingles less twice those that both differences share. For them to be similar, the
-    share must be at least u * percent / (100 + percent). So y must hold one of x's first shingles,
-    however these are ordered, if only that many less one are left out. Rare ones come first, as those
-    that the centre alone has or lacks are in all differences."""
-    members = compared.join(groups, compared.b == groups.node, "left").select(
-        "a", "similar", F.col("b").alias("member"), F.coalesce("component_id", "b").alias("group"), F.concat("only_b", "only_a").alias("differing")
+    Chunks of a list's largest group are compared with the rest only, never with each other."""
+    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("group_size"))
+    placed = members.where("centre != set_id").join(groups.join(sizes, "component_id"), members.set_id == groups.node, "left").select(
+        "key", "set_id", F.coalesce("component_id", "set_id").alias("group"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
-    single = members.select("a", "member", F.explode("differing").alias("shingle"))
-    counts = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("held_by"))
-    ordered = single.join(counts, ["a", "shingle"]).groupBy("a", "member").agg(
-        F.sort_array(F.collect_list(F.struct("held_by", "shingle"))).alias("differing")
-    )
-    size = F.size("differing")
-    first = F.slice("differing", 1, size - F.ceil(size * percent / (100 + percent)).cast("int") + 1)
-    marks = ordered.join(members.select("a", "member", "similar", "group"), ["a", "member"])
-    x = marks.select("a", F.col("member").alias("x"), F.col("group").alias("x_group"), F.inline(first)).where("held_by > 1")
-    y = marks.where("NOT similar").select("a", F.col("member").alias("y"), F.col("group").alias("y_group"), F.inline("differing")).where("held_by > 1")
-    x, y = x.drop("held_by"), y.drop("held_by")
-    return x.join(y, ["a", "shingle"]).where("x_group != y_group").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    placed = saved(placed, f"{folder}/placed")
+    mixed_lists = placed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("content"),
+        F.min("group").alias("least"), F.max("group").alias("most"), F.max(F.struct("group_size", "group"))["group"].alias("largest"),
+    ).where("least < most")
+    # Lists that hold the same sets need one look only.
+    single = mixed_lists.groupBy("size", "content", "largest").agg(F.min("key").alias("key"))
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [_folded(x, min(len(x), CHUNK_SKETCH_BYTES)).tobytes() for x in batch["sketch"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["set_id"], batch["n_shingles"], pa.array(held, pa.binary())], ["set_id", "n", "sketch"])
+
+    folded = sketches.select("set_id", "n_shingles", "sketch").mapInArrow(short, "set_id long, n long, sketch binary")
+    chunk = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / CHUNK_SETS))
+    chunks = placed.join(single, "key").join(folded, "set_id").groupBy(
+        "key", (F.col("group") == F.col("largest")).alias("in_largest"), chunk.alias("chunk")
+    ).agg(F.collect_list(F.struct("set_id", "group", "n", "sketch")).alias("sets"))
+    chunks = saved(chunks, f"{folder}/chunks")
+    x = chunks.select("key", F.col("in_largest").alias("x_largest"), F.col("chunk").alias("x_chunk"), F.col("sets").alias("x"))
+    y = chunks.where("NOT in_largest").select("key", F.col("chunk").alias("y_chunk"), F.col("sets").alias("y"))
+
+    def unpacked(sets: list[dict], size: int) -> tuple[np.ndarray, ...]:
+        numbers = np.array([(s["set_id"], s["group"], s["n"]) for s in sets], np.int64).T
+        return *numbers, np.stack([_folded(s["sketch"], size) for s in sets])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["x"], batch["y"]):
+                left, right = left.as_py(), right.as_py()
+                size = min(len(s["sketch"]) for s in left + right)
+                ids, in_group, n, sketch = unpacked(right, size)
+                for a, group, n_a, sketch_a in zip(*unpacked(left, size)):
+                    differing = np.bitwise_count(sketch ^ sketch_a).sum(axis=1, dtype=np.int64)
+                    b = ids[(in_group != group) & (differing * (100 + percent) <= (n + n_a) * (100 - percent))]
+                    if len(b):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return x.join(y, "key").where("x_largest OR x_chunk <= y_chunk").select("x", "y").mapInArrow(compared, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -214,22 +274,15 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     members = saved(_members(filled, shared), f"{folder}/members")
     members = saved(_with_centres(members), f"{folder}/centred")
 
-    holders = members.select("set_id").distinct().join(
-        filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"
-    )
-    holders = saved(holders, f"{folder}/holders")
-    whole = saved(_whole_sets(docs, holders, length), f"{folder}/shingles")
-
-    first = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    compared = saved(_compared(first, whole, percent), f"{folder}/compared")
-    links = compared.where("similar").select("a", "b")
-    # Only lists with two sets besides the centre can hold a link that was not seen yet.
-    others = members.where("centre != set_id")
-    crowded = others.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
-    meeting = others.join(crowded, "key").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    open_ = compared.join(meeting, ["a", "b"], "left_semi")
-    rest = saved(_between_members(open_, connected_components(links), percent), f"{folder}/between")
-    links = links.unionByName(saved(_compared(rest, whole, percent).where("similar").select("a", "b"), f"{folder}/links"))
+    sketches = members.select("set_id").distinct().join(
+        filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")), "set_id"
+    ).select("set_id", "first.*")
+    sketches = saved(sketches, f"{folder}/sketches")
+
+    central = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = _similar(central, docs, sketches, length, percent, f"{folder}/central")
+    others = _between_groups(members, connected_components(links), sketches, percent, folder)
+    links = links.unionByName(_similar(others, docs, sketches, length, percent, f"{folder}/others"))
 
     groups = connected_components(links)
     placed = filled.select("doc_id", "n_shingles", "set_id").join(groups, filled.set_id == groups.node, "left").select(

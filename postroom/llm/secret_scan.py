@@ -33,8 +33,12 @@ TRAITS = [
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, path, place, value, word, before, after``: a row for each word that holds a candidate.
-    ``place`` counts the document's words from 0."""
+    """``doc_id, path, place, before, after, number, value, word``: a row for each candidate.
+
+    ``place`` counts the document's words from 0, ``number`` the candidates of that word. ``word`` is
+    what the word holds from the candidate before to the one behind, so that long lines of many keys
+    are not repeated for each. For the same reason only a word's first candidate has the two words
+    ``before`` it, and only its last the one ``after`` it."""
     words = F.split("text", r"\s+")
     long = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.length(F.get("words", k)) >= LEAST_LENGTH)
     around = F.transform(
@@ -49,8 +53,20 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     rows = docs.where("text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path"), words.alias("words")
     )
-    found = rows.select("doc_id", "path", F.inline(around)).withColumn("value", F.regexp_extract("word", VALUE, 1))
-    return found.where("value != ''")
+    held = rows.select("doc_id", "path", F.inline(around)).select(
+        "*", F.regexp_extract_all("word", F.lit(VALUE), 1).alias("values"), F.split("word", VALUE, -1).alias("between")
+    )
+    each = F.transform(
+        "values",
+        lambda value, k: F.struct(
+            F.when(k == 0, F.col("before")).otherwise("").alias("before"),
+            F.when(k == F.size("values") - 1, F.col("after")).otherwise("").alias("after"),
+            k.alias("number"),
+            value.alias("value"),
+            F.concat(F.when(k > 0, F.get("values", k - 1)).otherwise(""), F.get("between", k), value, F.get("between", k + 1)).alias("word"),
+        ),
+    )
+    return held.select("doc_id", "path", "place", F.inline(each))
 
 
 def _letter_runs(text: str | Column) -> Column:
@@ -93,10 +109,11 @@ def describe(candidates: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def learn_forest(described: DataFrame, findings: DataFrame) -> PipelineModel | None:
-    """Learn from ``findings``: ``doc_id``, ``place`` and ``is_secret`` (0 or 1) of reviewed candidates.
-    None if there are none."""
+    """Learn from ``findings``: ``doc_id``, ``place``, ``number`` and ``is_secret`` (0 or 1) of reviewed
+    candidates; those without a decision are left out. None if there are none."""
     labelled = described.join(
-        findings.select(F.col("doc_id"), F.col("place"), F.col("is_secret").cast("double").alias("label")).dropna().distinct(), ["doc_id", "place"]
+        findings.select("doc_id", "place", "number", F.col("is_secret").cast("double").alias("label")).dropna().distinct(),
+        ["doc_id", "place", "number"],
     ).select("label", *TRAITS)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featuresCol="traits", probabilityCol="chances")
     if labelled.select(F.max("label")).first()[0] is None:
@@ -105,7 +122,7 @@ def learn_forest(described: DataFrame, findings: DataFrame) -> PipelineModel | N
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``doc_id, place, length, value_sha256, probability, is_secret`` for every candidate in ``docs``
+    """``doc_id, place, number, length, value_sha256, probability, is_secret`` for every candidate in ``docs``
     (``doc_id``, ``text``, ``path``; other columns are ignored), judged by a forest that learned from
     ``findings``. The secrets themselves are not repeated in the result.
 
@@ -119,6 +136,6 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
         "probability", F.get(vector_to_array("chances"), F.lit(1))
     )
     return judged.select(
-        "doc_id", F.col("place").cast("long").alias("place"), F.length("value").cast("long").alias("length"),
+        "doc_id", F.col("place").cast("long").alias("place"), F.col("number").cast("long").alias("number"), F.length("value").cast("long").alias("length"),
         F.sha2("value", 256).alias("value_sha256"), F.coalesce("probability", F.lit(0.0)).alias("probability"),
     ).withColumn("is_secret", F.col("probability") >= 0.5)

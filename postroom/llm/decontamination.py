@@ -1,9 +1,8 @@
 """Find benchmark questions in documents, also with other numbers, units and names in them.
 
 Texts are first brought to templates: numbers, units and names become typed slots, all else lower-case
-words. Each document is cut into consecutive windows of template words, each question into the windows
-at every place of it, and their hashes are joined. A passage of twice the window's length always fills
-one window of its document, so none is missed.
+words. The windows of template words at every place of a document and of a question are hashed, and the
+hashes are joined, so no common passage of a window's length is missed.
 
 Where a document and a question share a window, the question is laid over the document at that place.
 Words agree if they are the same. Slots agree if they are of one type and filled consistently: each
@@ -52,11 +51,10 @@ def _sieved(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFram
     return rows.join(F.broadcast(remainders), F.pmod(column, F.lit(SIEVE)) == F.col("remainder"), "left_semi")
 
 
-def _windows(step: int) -> Column:
-    """``place, hash`` of every window of ``words`` that begins at a multiple of ``step``."""
-    last = F.floor((F.size("words") - WINDOW) / step).cast("int")
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
-    return F.transform(starts, lambda k: F.struct((k * step).alias("place"), F.slice("words", k * step + 1, WINDOW).alias("window")))
+def _windows() -> Column:
+    """``place, hash`` of the window at every place of ``words``."""
+    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0))))
+    return F.transform(starts, lambda k: F.struct(k.alias("place"), F.xxhash64(F.slice("words", k + 1, WINDOW)).alias("hash")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_AGREEMENT) -> DataFrame:
@@ -65,16 +63,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_AGREE
 
     ``other_values`` tells a question with other numbers, units or names from a plain copy. Null texts
     are empty and match nothing. Items with fewer than six words and slots are no proof of a leak and
-    match nothing either. Items of up to ten words may be missed, longer ones are not. Repeated rows
-    give one row a ``doc_id`` and ``item_id``, that of the best agreement."""
+    match nothing either. Repeated rows give one row a ``doc_id`` and
+    ``item_id``, that of the best agreement."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select("item_id", F.col("text").alias("question"))
 
-    def hashed(rows: DataFrame, *ids: str, step: int) -> DataFrame:
-        return rows.select(*ids, F.inline(_windows(step))).select(*ids, "place", F.xxhash64("window").alias("hash"))
-
-    asked = hashed(items.select("item_id", template_words(F.col("question")).alias("words")), "item_id", step=1)
-    read = hashed(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", step=WINDOW)
+    asked = items.select("item_id", template_words(F.col("question")).alias("words")).select("item_id", F.inline(_windows()))
+    read = docs.select("doc_id", template_words(F.col("text")).alias("words")).select("doc_id", F.inline(_windows()))
     places = (
         _sieved(read, "hash", asked, "hash").withColumnRenamed("place", "read_at").join(asked, "hash")
         .select("doc_id", "item_id", (F.col("read_at") - F.col("place")).alias("shift")).distinct()

@@ -52,6 +52,13 @@ def test_any_place_in_a_document(spark, filler, before):
     assert [r.agreement for r in find_leaks(docs, items).collect()] == [1.0]
 
 
+def test_short_questions_at_any_place(spark, filler):
+    texts = [(k, f"{filler(k, 1)} what is the capital of peru {filler(9, 2)}") for k in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of peru?")], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == list(range(12))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = docs.select(F.col("doc_id").alias("item_id"), "text")

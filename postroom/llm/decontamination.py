@@ -6,7 +6,8 @@ hashes are joined, so no common passage of a window's length is missed.
 
 Where a document and a question share a window, the question is laid over the document at that place.
 Words agree if they are the same. Slots agree if they are of one type and filled consistently: each
-value of the question stands for one value of the document, and the other way round.
+value of the question stands for one value of the document, and the other way round. An inserted or
+dropped word moves the rest of the question, so what agrees at nearby places is added up.
 
 Everything runs in Spark's own functions.
 """
@@ -32,12 +33,13 @@ SIEVE = 1 << 20
 
 def template_words(text: Column, with_values: bool = False) -> Column:
     """The words and slots of a text. A slot is a ``#`` and its type: ``n`` for a number, ``u`` for the
-    unit behind it, which may be none, and ``a`` for a name, which is a word with a capital in
-    mid-sentence. ``with_values`` adds the slots' values and changes nothing else."""
-    name, number = ("#a$0", " #n$1 #u$2 ") if with_values else ("#a", " #n #u ")
+    unit behind it, which may be none, and ``a`` for a name, which is one or more words with
+    a capital in mid-sentence. ``with_values`` adds the slots' values and changes nothing else."""
+    name, number = ("#a$0|", " #n$1 #u$2 ") if with_values else ("#a|", " #n #u ")
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     text = F.translate(F.coalesce(text, F.lit("")), "#", " ")
     text = F.regexp_replace(text, F.lit(r"\p{Lu}(?<=[\p{L}\p{M}0-9,;] .)\p{Ll}+(?!\p{L})"), F.lit(name))
+    text = F.replace(text, F.lit("| #a"), F.lit(""))  # the words of one name
     text = F.regexp_replace(text, F.lit(rf"([0-9]+(?:[.,][0-9]+)*)(?: ?({units})(?!\p{{L}}))?"), F.lit(number))
     # Points and commas inside of numbers are part of their value.
     words = F.split(F.lower(text), r"(?:[^#\p{L}\p{M}0-9.,%€£°]|(?<![0-9])[.,]|[.,](?![0-9])|(?<![u0-9])[%€£°])+")
@@ -85,16 +87,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_AGREE
     def kind(word: Column) -> Column:
         return F.when(word.startswith("#"), F.substring(word, 1, 2)).otherwise(word)
 
-    pairs = F.transform("question", lambda word, k: F.struct(word.alias("q"), F.get("words", k + F.col("shift")).alias("d")))
-    laid = laid.select("doc_id", "item_id", F.size("question").alias("size"), F.filter(pairs, lambda p: kind(p.q) == kind(p.d)).alias("pairs"))
-    laid = laid.withColumn("slots", F.array_distinct(F.filter("pairs", lambda p: p.q.startswith("#"))))
+    pairs = F.transform("question", lambda word, k: F.struct(k.alias("k"), word.alias("q"), F.get("words", k + F.col("shift")).alias("d")))
+    laid = laid.select(
+        "doc_id", "item_id", "shift", F.size("question").alias("size"), F.filter(pairs, lambda p: kind(p.q) == kind(p.d)).alias("pairs")
+    )
+    slots = F.transform(F.filter("pairs", lambda p: p.q.startswith("#")), lambda p: F.struct(p.q.alias("q"), p.d.alias("d")))
+    laid = laid.withColumn("slots", F.array_distinct(slots))
     agreeing = F.filter("pairs", lambda p: ~F.exists("slots", lambda s: (s.q == p.q) != (s.d == p.d)))
     laid = laid.select(
-        "doc_id", "item_id", (F.size(agreeing) / F.col("size")).alias("agreement"), F.exists("slots", lambda s: s.q != s.d).alias("other_values")
+        "doc_id", "item_id", "shift", "size", F.transform(agreeing, lambda p: p.k).alias("held"), F.exists("slots", lambda s: s.q != s.d).alias("other")
+    )
+
+    # Single words agree by chance at many places. Of the places beside the best one, only runs of three count.
+    def in_run(k: Column, i: Column) -> Column:
+        before, after = (lambda n: F.get("held", i - n) == k - n), (lambda n: F.get("held", i + n) == k + n)
+        return before(2) | after(2) | (before(1) & after(1))
+
+    laid = laid.withColumn("runs", F.filter("held", in_run))
+    # Half-overlapping blocks as wide as the question: places up to half its length apart share one.
+    block = F.floor(2 * F.col("shift") / F.col("size"))
+    near = laid.withColumn("block", F.explode(F.array(block, block - 1))).groupBy("doc_id", "item_id", "size", "block").agg(
+        F.max(F.struct(F.size("held").alias("n"), (~F.col("other")).alias("same"), "shift", "held")).alias("best"),
+        F.flatten(F.collect_list("runs")).alias("asked"),
+        F.flatten(F.collect_list(F.transform("runs", lambda k: k + F.col("shift")))).alias("read"),
+        F.bool_or("other").alias("other"),
+    )
+    # A passage that the question repeats and the document does not counts once.
+    read = F.array_union("read", F.transform("best.held", lambda k: k + F.col("best.shift")))
+    near = near.withColumn("n", F.least(F.size(F.array_union("asked", "best.held")), F.size(read)))
+    near = near.select(
+        "doc_id", "item_id", (F.col("n") / F.col("size")).alias("agreement"),
+        F.when(F.col("n") > F.col("best.n"), ~F.col("other")).otherwise(F.col("best.same")).alias("same_values"),
     )
-    best = F.max(F.struct("agreement", ~F.col("other_values"))).alias("best")
-    return laid.where(F.col("agreement") >= least).groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", "best.agreement", (~F.col("best.col2")).alias("other_values")
+    best = F.max(F.struct("agreement", "same_values")).alias("best")
+    return near.where(F.col("agreement") >= least).groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.agreement", (~F.col("best.same_values")).alias("other_values")
     )
 
 

@@ -59,6 +59,17 @@ def test_short_questions_at_any_place(spark, filler):
     assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == list(range(12))
 
 
+def test_inserted_words_and_longer_names(spark, filler):
+    words = filler(32, 11).split()
+    inserted = " ".join(w + " moreover" * (k % 8 == 7) for k, w in enumerate(words))
+    named = "so {} buys six red pens and then {} sells two of them while {} keeps the other four at home"
+    texts = [(1, f"{filler(50, 12)} {inserted} {filler(50, 13)}"), (2, named.format("Mary Ann", "Bob Lee", "Eve Kim")), (3, " ".join(words[:8]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, named.format("Anna", "Tom", "Sue"))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.agreement, r.other_values) for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1): (1.0, False), (2, 2): (1.0, True)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = docs.select(F.col("doc_id").alias("item_id"), "text")

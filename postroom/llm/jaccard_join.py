@@ -1,7 +1,8 @@
 """Groups of documents whose sets of word shingles are nearly equal, by a size-aware set join.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. The
-join finds every such link between different sets and treats sets by size:
+result is the groups that all such links form, not the links: once sets are known to be in one
+group, the other pairs among them are not compared. The join treats sets by size:
 
 - **Light sets** enumerate their subsets of fixed sizes. Two similar sets share one of them.
 - **Heavy sets** are looked up in inverted lists. A list holds the sets that agree on one block

@@ -22,19 +22,43 @@ from postroom.llm.shingles import BASE, mixed
 K = 6
 LANES = 64  # a power of two
 TUPLE = 2
-#: Characters whose runs are ranked at once; numbers start anew after as many. Within a stretch, a
-#: run's rank and its place share one 64-bit value, so that plain sorting orders both.
+#: In texts of fewer than 2 ** PLACE_BITS characters, a run's rank and its place share one 64-bit
+#: value, so that plain sorting orders both. Longer texts are sorted by rank with the places beside.
 PLACE_BITS = 20
 NO_PLACE = np.uint64((1 << PLACE_BITS) - 1)
 
 
-def _lowest(codes: np.ndarray) -> np.ndarray:
-    """The lowest ``TUPLE`` runs of each lane, a row a lane; all ones where there are none."""
+def _runs(codes: np.ndarray) -> np.ndarray:
+    """A value for the run at every place."""
     span = min(K, len(codes))
     runs = np.zeros(len(codes) - span + 1, np.uint64)
     for k in range(span):
         runs *= np.uint64(BASE)
         runs += codes[k : len(runs) + k]
+    return runs
+
+
+def _lowest_of_long(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_lowest`` gives, for any length, and the places of those runs."""
+    ranks = mixed(_runs(codes)) & ~NO_PLACE
+    order = np.argsort(ranks, kind="stable")
+    runs = ranks[order]
+    again = np.append(False, runs[1:] == runs[:-1])
+    at = np.arange(len(runs), dtype=np.uint64)
+    number = (at - np.maximum.accumulate(np.where(again, np.uint64(0), at)))[again]
+    ranks[order[again]] = mixed((runs[again] | NO_PLACE) + number * np.uint64(BASE)) & ~NO_PLACE
+    order = np.argsort(ranks, kind="stable")
+    runs = ranks[order]
+    begins = np.searchsorted(runs, np.arange(LANES, dtype=np.uint64) << np.uint64(64 - LANES.bit_length() + 1))
+    taken = begins[:, None] + np.arange(TUPLE)
+    held = taken < np.append(begins[1:], len(runs))[:, None]
+    taken = np.minimum(taken, len(runs) - 1)
+    return np.where(held, runs[taken], ~np.uint64(0)), order[taken].astype(np.uint64)
+
+
+def _lowest(codes: np.ndarray) -> np.ndarray:
+    """The lowest ``TUPLE`` runs of each lane, a row a lane; all ones where there are none."""
+    runs = _runs(codes)
     at = np.arange(len(runs), dtype=np.uint64)
     runs = mixed(runs) & ~NO_PLACE | at
     runs.sort()
@@ -54,14 +78,11 @@ def signature(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint64(1)
     if not len(codes):
         return np.zeros(LANES, np.uint32)
-    size = (1 << PLACE_BITS) - 1
-    low = _lowest(codes[:size])
-    places = low & NO_PLACE
-    for start in range(size, len(codes), size):
-        more = _lowest(codes[start : start + size])
-        low, places = np.hstack([low, more]), np.hstack([places, (more & NO_PLACE) + np.uint64(start)])
-        best = np.argsort(low | NO_PLACE, axis=1, kind="stable")[:, :TUPLE]
-        low, places = np.take_along_axis(low, best, 1), np.take_along_axis(places, best, 1)
+    if len(codes) >> PLACE_BITS:
+        low, places = _lowest_of_long(codes)
+    else:
+        low = _lowest(codes)
+        places = low & NO_PLACE
     none = low == ~np.uint64(0)
     order = np.argsort(np.where(none, ~np.uint64(0), places), axis=1, kind="stable")
     ranks = np.take_along_axis(low | NO_PLACE, order, 1)

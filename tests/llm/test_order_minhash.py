@@ -40,7 +40,14 @@ def test_signature_by_definition():
         assert signature(text).tolist() == plain_signature(text)
 
 
-def test_long_texts_are_ranked_in_stretches():
+def test_long_texts_by_definition():
+    r = random.Random(5)
+    part = "".join(r.choices("abcdefgh", k=300_000))
+    text = part * 3 + "".join(r.choices("abcdefgh", k=200_000))
+    assert signature(text).tolist() == plain_signature(text)
+
+
+def test_likeness_of_long_texts():
     r = random.Random(4)
     text = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=3_000_000))
     assert likeness(signature(text), signature(text[:2_900_000] + "#" * 100_000)) > 0.8

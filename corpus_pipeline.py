@@ -28,12 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which only rows with the same id, text and source share."""
+    return docs.withColumn("row_id", F.xxhash64("doc_id", "text", "source"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that share at least 80 % of their five-word shingles, keep the one with the smallest
-    id."""
-    groups = similar_groups(docs, length=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    id. Of repeated rows one is kept."""
+    rows = _with_row_ids(docs)
+    groups = similar_groups(rows.select(F.col("row_id").alias("doc_id"), "text"), length=5, percent=80)
+    first = rows.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id").distinct(), "row_id")
+    kept = first.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id"))["row_id"].alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
 
 
 def drop_leaked_questions(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +51,11 @@ def drop_leaked_questions(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and leave out documents so that each source comes near its target."""
-    copies = mix_sources(docs).select("doc_id", "copies").distinct()
+    rows = _with_row_ids(docs)
+    mixed = mix_sources(rows.select(F.col("row_id").alias("doc_id"), "text", "source"))
+    copies = mixed.groupBy(F.col("doc_id").alias("row_id")).agg(F.sum("copies").alias("copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies.where("copies > 0"), "doc_id").select(*docs.columns, times.alias("copy")).drop("copy")
+    return rows.dropDuplicates(["row_id"]).join(copies.where("copies > 0"), "row_id").select(*docs.columns, times.alias("copy")).drop("copy")
 
 
 def write_token_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

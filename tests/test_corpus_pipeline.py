@@ -1,0 +1,23 @@
+"""Stages of the corpus pipeline over tables with repeated rows."""
+
+from collections import Counter
+
+from corpus_pipeline import keep_one_of_each_group, repeat_by_weight
+from postroom.llm.mixing import mix_sources
+
+KINDS = "doc_id long, text string, source string"
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    text = "one two three four five six seven"
+    rows = [(3, text, "a"), (2, text, "a"), (2, text, "a"), (4, "something else that nobody else has written", "b"), (2, "another text under the same id", "b")]
+    got = keep_one_of_each_group(spark, spark.createDataFrame(rows, KINDS), "").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows[2:]))
+
+
+def test_repeated_rows_are_mixed_once_each(spark):
+    rows = [(k // 2, f"text {k // 2} " + "word " * (k // 2), "abc"[k // 2 % 3]) for k in range(60)]
+    docs = spark.createDataFrame(rows, KINDS)
+    got = Counter(r.source for r in repeat_by_weight(spark, docs, "").collect() for _ in r.text.split())
+    for source, target, longest in {(r.source, r.target, 31) for r in mix_sources(docs).collect()}:
+        assert abs(got[source] - target) <= longest

@@ -21,10 +21,10 @@ several places of the plan.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,8 +68,8 @@ _PARSE_SCHEMA = T.StructType(
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _XML_SPACE = " \t\r\n"
 
-# A registry larger than this is not configuration any more; refuse to inline it in plans.
-MAX_SCHEMA_VERSIONS = 256
+# Versions that one expression chooses from. Larger registries validate group by group.
+VERSIONS_PER_PLAN = 64
 
 
 @dataclass(frozen=True)
@@ -93,46 +93,41 @@ _STAGED: dict[tuple, dict[int, str]] = {}
 def stage_registry(xsd_table: DataFrame, id_col: str = "schema_id", xsd_col: str = "xsd") -> SchemaRegistry:
     """Stage the XSDs of a schema registry table for validation.
 
-    The registry is small configuration, not data: its size is checked before it is brought to
-    the Spark driver. The XSD texts are written in one job below the session's work folder, one file
-    per version, and the file paths are inlined into the validation expressions. Staged files
-    are reused for identical registry content within one application.
+    The XSD texts are written in one job below the session's work folder, one file per version. The
+    Spark driver sees only ids, digests and paths, and the paths are inlined into the validation
+    expressions. Staged files are reused for identical registry content within one application.
     """
     spark = xsd_table.sparkSession
-    rows = xsd_table.select(F.col(id_col).cast("int").alias("sid"), F.col(xsd_col).alias("xsd")).limit(
-        MAX_SCHEMA_VERSIONS + 1
-    ).collect()
-    if len(rows) > MAX_SCHEMA_VERSIONS:
-        raise ValueError(f"schema registry holds more than {MAX_SCHEMA_VERSIONS} versions")
-    ids = [r.sid for r in rows]
+    table = xsd_table.select(F.col(id_col).cast("int").alias("schema_id"), F.col(xsd_col).alias("value"))
+    rows = table.select("schema_id", F.sha2("value", 256).alias("digest")).collect()
+    ids = [r.schema_id for r in rows]
     if any(i is None for i in ids) or len(set(ids)) != len(ids):
         raise ValueError("schema registry ids must be non-null and unique")
-    if any(r.xsd is None for r in rows):
+    if any(r.digest is None for r in rows):
         raise ValueError("every registered schema version needs its XSD text")
-    key = (
-        spark.sparkContext.applicationId,
-        tuple(sorted((r.sid, hashlib.sha256(r.xsd.encode("utf-8")).hexdigest()) for r in rows)),
-    )
+    key = (spark.sparkContext.applicationId, tuple(sorted(map(tuple, rows))))
     if key not in _STAGED:
-        _STAGED[key] = _write_xsd_files(spark, [(r.sid, r.xsd) for r in rows])
+        _STAGED[key] = _write_xsd_files(table, set(ids))
     return SchemaRegistry(dict(_STAGED[key]))
 
 
-def _write_xsd_files(spark: SparkSession, versions: list[tuple[int, str]]) -> dict[int, str]:
-    if not versions:
+def _write_xsd_files(table: DataFrame, ids: set[int]) -> dict[int, str]:
+    if not ids:
         return {}
+    spark = table.sparkSession
     folder = new_folder(spark, "xsd")
-    table = spark.createDataFrame(versions, "schema_id int, value string")
-    table.repartition(len(versions), "schema_id").write.partitionBy("schema_id").text(folder)
+    # A file holds one row, so the lines of an XSD stay together.
+    table.repartition("schema_id").write.partitionBy("schema_id").text(folder)
     listing = spark.read.format("binaryFile").load(folder).select("path", "schema_id").collect()
     paths = {r.schema_id: r.path for r in listing}
-    missing = {sid for sid, _ in versions} - set(paths)
-    if missing:
+    if missing := ids - set(paths):
         raise RuntimeError(f"staging XSD files failed for schema versions {sorted(missing)}")
     return paths
 
 
-def _typed_doc(parsed: Column) -> Column:
+def typed_document(parsed: Column) -> Column:
+    """Header fields and items of a parsed document, with numbers as numbers."""
+
     def number(c: Column, t: T.DataType) -> Column:
         return F.btrim(c, F.lit(_XML_SPACE)).try_cast(t)
 
@@ -175,25 +170,63 @@ def assess(
     rows and null otherwise; ``is_valid`` is never null. Reasons for rejection are added by
     :func:`explain_rejections`, which only rejected rows need.
     """
+    groups = [sorted(registry.xsd_paths)[k : k + VERSIONS_PER_PLAN] for k in range(0, len(registry.xsd_paths), VERSIONS_PER_PLAN)]
+    if len(groups) < 2:
+        return _assess(messages, registry.xsd_paths, xml_col, schema_col)
+    # Each row is in one group only, and the scan leaves out those of the others.
+    in_group = [F.coalesce(F.col(schema_col).isin(ids), F.lit(False)) for ids in groups]
+    parts = [_assess(messages.where(own), {i: registry.xsd_paths[i] for i in ids}, xml_col, schema_col) for own, ids in zip(in_group, groups)]
+    return reduce(DataFrame.unionByName, parts, _assess(messages.where(~registry.known(F.col(schema_col))), {}, xml_col, schema_col))
+
+
+def _assess(messages: DataFrame, xsd_paths: dict[int, str], xml_col: str, schema_col: str) -> DataFrame:
     xml = F.col(xml_col)
     sid = F.col(schema_col)
-    safe = F.when(~is_blank(xml) & ~has_doctype(xml), xml)
     parse = None
-    for schema_id, path in sorted(registry.xsd_paths.items()):
-        expr = F.from_xml(safe, _PARSE_SCHEMA, {**_PARSE_OPTIONS, "rowValidationXSDPath": path})
+    for schema_id, path in sorted(xsd_paths.items()):
+        expr = parsed_by(path, safe_text(xml))
         parse = (F.when(sid == schema_id, expr) if parse is None else parse.when(sid == schema_id, expr))
     if parse is None:
         parse = F.lit(None).cast(_PARSE_SCHEMA)
     cols = messages.columns
     parsed = messages.select(*cols, F.explode(F.array(parse)).alias("_parsed"))
-    valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
+    valid = conforms(F.col("_parsed"))
     return parsed.select(
         *cols,
-        F.when(valid, _typed_doc(F.col("_parsed"))).alias("doc"),
+        F.when(valid, typed_document(F.col("_parsed"))).alias("doc"),
         valid.alias("is_valid"),
     )
 
 
+def safe_text(xml: Column) -> Column:
+    """The text if a parser may see it: not blank, and without a DOCTYPE. Else null."""
+    return F.when(~is_blank(xml) & ~has_doctype(xml), xml)
+
+
+def parsed_by(xsd_path: str, text: Column) -> Column:
+    """A document parsed under one XSD, for :func:`conforms` and :func:`typed_document`."""
+    return F.from_xml(text, _PARSE_SCHEMA, {**_PARSE_OPTIONS, "rowValidationXSDPath": xsd_path})
+
+
+def conforms(parsed: Column) -> Column:
+    """Whether a parsed document conforms to its XSD; false for null."""
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+
+
+def with_matching_version(messages: DataFrame, registry: SchemaRegistry, xml_col: str = "xml") -> DataFrame:
+    """Add ``match``: the smallest registered ``schema_id`` whose XSD the text conforms to, whatever
+    version it declares, with the typed ``doc``. Null if there is none."""
+    ids = registry.schema_ids
+    if not ids:
+        empty = F.lit(None).cast(T.StructType([T.StructField("schema_id", T.IntegerType()), T.StructField("doc", DOC_TYPE)]))
+        return messages.withColumn("match", empty)
+    parsed = F.array(*[parsed_by(registry.xsd_paths[i], safe_text(F.col(xml_col))) for i in ids])
+    number = F.array(*map(F.lit, ids))
+    under = F.transform(parsed, lambda x, k: F.struct(F.get(number, k).alias("schema_id"), F.when(conforms(x), typed_document(x)).alias("doc")))
+    first = F.get(F.filter(under, lambda x: x["doc"].isNotNull()), F.lit(0))
+    return messages.select("*", F.explode(F.array(first)).alias("match"))
+
+
 def rejection_code(
     registry: SchemaRegistry, xml_col: str = "xml", schema_col: str = "schema_id", valid_col: str = "is_valid"
 ) -> Column:
@@ -220,8 +253,3 @@ def rejection_code(
 def explain_rejections(assessed: DataFrame, registry: SchemaRegistry, **kwargs) -> DataFrame:
     """Add ``error_code``: null for accepted rows, the first failing reason for rejected ones."""
     return assessed.withColumn("error_code", rejection_code(registry, **kwargs))
-
-
-def validate_messages(messages: DataFrame, registry: SchemaRegistry, **kwargs) -> DataFrame:
-    """The input rows with their verdict ``is_valid`` only (no row dropped, repeats kept)."""
-    return assess(messages, registry, **kwargs).drop("doc")

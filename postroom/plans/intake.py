@@ -17,6 +17,7 @@ text of accepted documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -115,10 +116,19 @@ def staged_deliveries(spark: SparkSession, root: str) -> str:
     return _staged(spark, root)[0]
 
 
+_KEPT: dict[tuple[str, str], Callable[[], DataFrame]] = {}
+
+
+def keep_verdicts(spark: SparkSession, root: str, verdicts: Callable[[], DataFrame]) -> None:
+    """Let this session's reports over ``root`` read ``verdicts()`` instead of validating by themselves."""
+    _KEPT[spark.sparkContext.applicationId, root.rstrip("/")] = verdicts
+
+
 def assessed_deliveries(spark: SparkSession, root: str, keep_xml: bool = False, codes: bool = False) -> DataFrame:
     """One assessed row per distinct source_id: envelope, ``doc``, ``is_valid``, and
     ``error_code`` when ``codes`` is set; the text of rejected documents with ``keep_xml``."""
-    staged = spark.read.parquet(staged_deliveries(spark, root))
+    kept = _KEPT.get((spark.sparkContext.applicationId, root.rstrip("/")))
+    staged = kept() if kept else spark.read.parquet(staged_deliveries(spark, root))
     cols = ENVELOPE + ["doc", "is_valid"] + (["error_code"] if codes else []) + (["xml"] if keep_xml else [])
     return staged.select(*cols)
 

@@ -17,7 +17,7 @@ from postroom.functions.xmlcheck import xml_header
 from postroom.operators.dedupe import dedupe
 from postroom.operators.history import distinct_versions, latest_versions, validity_intervals
 from postroom.operators.joins import as_of_join
-from postroom.operators.validation import _PARSE_SCHEMA, _PARSE_OPTIONS, _CORRUPT
+from postroom.operators.validation import with_matching_version
 from postroom.plans.intake import assessed_deliveries, mutations_of, registry_of
 from postroom.sources.tables import load_table
 
@@ -269,19 +269,10 @@ def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
     Only XSD-rejected files are parsed again, once per registered version, behind the same
     DOCTYPE guard as the first validation.
     """
-    registry = registry_of(spark, root)
-    d = assessed_deliveries(spark, root, keep_xml=True, codes=True).where(F.col("error_code") == "XSD_VIOLATION")
-    checks = []
-    for sid, path in sorted(registry.xsd_paths.items()):
-        p = F.from_xml(F.col("xml"), _PARSE_SCHEMA, {**_PARSE_OPTIONS, "rowValidationXSDPath": path})
-        checks.append(F.when(p.isNotNull() & p[_CORRUPT].isNull(), F.lit(sid)))
-    if not checks:
-        return spark.createDataFrame([], "source_id string, declared_schema_id int, matching_schema_id int")
-    matches = d.select("source_id", "schema_id", F.explode(F.array(F.array(*checks))).alias("m"))
-    best = F.array_min(F.filter("m", lambda x: x.isNotNull()))
-    return matches.select(
-        "source_id", F.col("schema_id").alias("declared_schema_id"), best.cast("int").alias("matching_schema_id")
-    ).where(F.col("matching_schema_id").isNotNull())
+    rejected = assessed_deliveries(spark, root, keep_xml=True, codes=True).where(F.col("error_code") == "XSD_VIOLATION")
+    return with_matching_version(rejected, registry_of(spark, root)).where(F.col("match").isNotNull()).select(
+        "source_id", F.col("schema_id").alias("declared_schema_id"), F.col("match.schema_id").alias("matching_schema_id")
+    )
 
 
 # --- registry checks --------------------------------------------------------------------------

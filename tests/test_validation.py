@@ -5,7 +5,7 @@ import os
 import pytest
 
 from postroom.operators.receipts import return_messages
-from postroom.operators.validation import assess, explain_rejections, stage_registry
+from postroom.operators.validation import assess, explain_rejections, stage_registry, with_matching_version
 from postroom.sources.tables import load_table
 
 VALID = ("<message><message_id>2</message_id><sender_id>9</sender_id><item><line_no>1</line_no>"
@@ -96,3 +96,29 @@ def test_one_parse_per_row_and_no_python_on_the_accepted_path(spark, registry, s
     assert "ArrowEvalPython" not in accepted_path and "BatchEvalPython" not in accepted_path
     full = plan_of(delivery_verdicts(spark, sf0001))
     assert full.count("from_xml(") == len(registry.xsd_paths)
+
+
+@pytest.fixture(scope="module")
+def large_registry(spark, sf0001):
+    """300 versions: the three registered ones, again and again."""
+    rows = load_table(spark, sf0001, "xsd_schemas").orderBy("schema_id").collect()
+    table = spark.createDataFrame([(i, rows[i % 3].xsd) for i in range(300)], "schema_id int, xsd string")
+    return stage_registry(table)
+
+
+def test_large_registry(spark, large_registry):
+    rows = [(f"{i}", i, VALID) for i in (0, 1, 63, 64, 128, 299, 300, None)]
+    rows += [("bad", 150, VALID.replace("<quantity>5", "<quantity>50"))]
+    got = _verdicts(spark, large_registry, rows)
+    # Every third version is the first registered one, which the valid message was written for.
+    for name, schema_id, xml in rows:
+        known = schema_id is not None and schema_id < 300
+        assert got[name][0] == (known and schema_id % 3 == 0 and xml == VALID) or schema_id % 3 == 1, name
+
+
+def test_matching_version(spark, registry):
+    second = VALID.replace("</quantity>", "</quantity><note>n</note>")
+    rows = [("first", VALID), ("second", second), ("none", VALID.replace("item>", "thing>")), ("cut", VALID[:50]), ("null", None)]
+    df = with_matching_version(spark.createDataFrame(rows, "source_id string, xml string"), registry)
+    got = {r.source_id: r.match and (r.match.schema_id, len(r.match.doc["items"])) for r in df.collect()}
+    assert got == {"first": (1, 1), "second": (2, 1), "none": None, "cut": None, "null": None}

@@ -94,7 +94,8 @@ def stage_batch(messages: DataFrame, registry: SchemaRegistry, staged_path: str)
     return int(seen.get["n_rows"])
 
 
-def _staged(spark: SparkSession, root: str) -> tuple[str, int]:
+def staged_batch(spark: SparkSession, root: str) -> tuple[str, int]:
+    """Path of the staged deliveries of ``root`` and the number of rows they were read from."""
     root = root.rstrip("/")
     key = (
         spark.sparkContext.applicationId,
@@ -113,7 +114,7 @@ def staged_deliveries(spark: SparkSession, root: str) -> str:
     """Path of the staged deliveries of ``root`` (see :func:`verdict_plan`), written once per
     session and rewritten when the input files change (fingerprinted by their listing).
     Reports and the intake job read it instead of validating again."""
-    return _staged(spark, root)[0]
+    return staged_batch(spark, root)[0]
 
 
 _KEPT: dict[tuple[str, str], Callable[[], DataFrame]] = {}
@@ -329,7 +330,7 @@ def publish_batch(
 def intake_of(spark: SparkSession, root: str) -> IntakeResult:
     """One intake batch over the delivery table of ``root``, published from its staged
     deliveries (validated once per session, shared with the reports)."""
-    staged_path, n_rows = _staged(spark, root)
+    staged_path, n_rows = staged_batch(spark, root)
     return publish_batch(spark, staged_path, new_folder(spark, "intake"), n_rows)
 
 

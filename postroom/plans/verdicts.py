@@ -15,10 +15,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from postroom.operators.validation import SchemaRegistry
 from postroom.plans import intake
+from postroom.sources.tables import read_or_empty
 from postroom.workspace import new_folder, saved
 
 
@@ -44,12 +44,7 @@ class VerdictStore:
 
     def runs(self) -> DataFrame:
         """The log: one row per run that added verdicts."""
-        try:
-            return self.spark.read.schema(RUN_LOG).parquet(f"{self.path}/runs")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], RUN_LOG)
+        return read_or_empty(self.spark, f"{self.path}/runs", RUN_LOG)
 
     def folders(self) -> list[str]:
         """Where the verdicts lie, one folder per run."""

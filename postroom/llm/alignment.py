@@ -18,6 +18,7 @@ pairs is ever sent to the tasks.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from hashlib import sha256
@@ -28,13 +29,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.llm.token_counts import batches_by_bytes
-from postroom.llm.token_files import WordEncoder
 from postroom.workspace import new_folder, saved
 
 #: Tokens of the first side in a stretch that is merged as one.
 STRETCH_TOKENS = 64
 #: Characters of texts that are merged together, and those behind one chunk of links.
 SLICE_CHARS, CHUNK_CHARS = 1 << 20, 16 << 20
+#: White space in a row beyond which the fast encoder would run out of stack.
+LONG_SPACE = 50_000
+#: How byte-level tokenizers cut a text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 
@@ -116,14 +120,24 @@ class Aligner:
 
     def __init__(self, file_a: str, file_b: str):
         from sentencepiece import SentencePieceProcessor
-
-        self.encoder = WordEncoder(file_a)
-        self.encoder.tokenizer.encode_special_tokens = True
-        self.model = SentencePieceProcessor(model_file=file_b)
-        self.a, self.b = byte_level_vocabulary(self.encoder.tokenizer), piece_vocabulary(self.model)
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.model = Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
+        self.tokenizer.encode_special_tokens = True
+        self.a, self.b = byte_level_vocabulary(self.tokenizer), piece_vocabulary(self.model)
+        # Ids were given in the order of merges, so they serve as ranks for a faster encoder.
+        special = set(self.tokenizer.get_added_tokens_decoder())
+        ranks = {token: number for number, token in enumerate(self.a.tokens) if number not in special}
+        self.encoder = Encoding("side-a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids_a(self, text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.encoder.encode_ordinary(text)
 
     def _encoded(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        in_a = [ids.astype(np.int64) for ids in self.encoder.encode(pa.array([f" {t}" for t in texts], pa.string()))]
+        in_a = [np.array(self._ids_a(f" {t}"), np.int64) for t in texts]
         in_b: list[list[np.ndarray]] = [[] for _ in texts]
         for rows, parts in batches_by_bytes(texts):
             for row, ids in zip(rows, self.model.encode(parts, num_threads=1)):

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from postroom.llm import alignment
-from postroom.llm.alignment import align_tokens
+from postroom.llm.alignment import Aligner, align_tokens
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -88,5 +88,11 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(r.count_sum // max(r.n_links, 1) for r in rows) == [0, 3, 3, 3]
 
 
+@pytest.mark.parametrize("text", [" " * 49_999 + "a", "\n" * 300_000 + "a", "x" * 200_000, "aé 1" * 50_000, "word " * 300_000])
+def test_ids_of_long_texts(text):
+    aligner = Aligner(*FILES)
+    assert aligner._ids_a(text) == aligner.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []

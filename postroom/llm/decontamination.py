@@ -29,6 +29,8 @@ UNITS = (
 ).split()
 #: Any set of keys, brought down to at most so many values of 8 bytes, can be sent to every task.
 SIEVE = 1 << 20
+#: Places of a question in a document that are looked at together.
+PLACES = 4096
 
 
 def template_words(text: Column, with_values: bool = False) -> Column:
@@ -46,11 +48,11 @@ def template_words(text: Column, with_values: bool = False) -> Column:
     return F.filter(words, lambda word: word != "")
 
 
-def _sieved(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+def _sieved(rows: DataFrame, column: str, keys: DataFrame, key: str, size: int = SIEVE) -> DataFrame:
     """Most of the rows that match no key are left out before they are shuffled. The exact join that
     follows removes the rest."""
-    remainders = keys.select(F.pmod(key, F.lit(SIEVE)).alias("remainder")).distinct()
-    return rows.join(F.broadcast(remainders), F.pmod(column, F.lit(SIEVE)) == F.col("remainder"), "left_semi")
+    remainders = keys.select(F.pmod(key, F.lit(size)).alias("remainder")).distinct()
+    return rows.join(F.broadcast(remainders), F.pmod(column, F.lit(size)) == F.col("remainder"), "left_semi")
 
 
 def _windows() -> Column:
@@ -80,23 +82,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_AGREE
 
     # Only the documents with a shared window are read again, with the values of their slots.
     words = _sieved(docs, "doc_id", places, "doc_id").select("doc_id", template_words(F.col("text"), True).alias("words"))
-    laid = places.join(words, "doc_id").join(
+    # The words of a document are held once for many places, of which a list of numbers has thousands.
+    shifts = places.groupBy("doc_id", "item_id", F.floor(F.col("shift") / PLACES).alias("stretch")).agg(F.collect_list("shift").alias("shifts"))
+    laid = shifts.join(words, "doc_id").join(
         items.select("item_id", template_words(F.col("question"), True).alias("question")), "item_id"
     )
 
     def kind(word: Column) -> Column:
         return F.when(word.startswith("#"), F.substring(word, 1, 2)).otherwise(word)
 
-    pairs = F.transform("question", lambda word, k: F.struct(k.alias("k"), word.alias("q"), F.get("words", k + F.col("shift")).alias("d")))
-    laid = laid.select(
-        "doc_id", "item_id", "shift", F.size("question").alias("size"), F.filter(pairs, lambda p: kind(p.q) == kind(p.d)).alias("pairs")
-    )
-    slots = F.transform(F.filter("pairs", lambda p: p.q.startswith("#")), lambda p: F.struct(p.q.alias("q"), p.d.alias("d")))
-    laid = laid.withColumn("slots", F.array_distinct(slots))
-    agreeing = F.filter("pairs", lambda p: ~F.exists("slots", lambda s: (s.q == p.q) != (s.d == p.d)))
-    laid = laid.select(
-        "doc_id", "item_id", "shift", "size", F.transform(agreeing, lambda p: p.k).alias("held"), F.exists("slots", lambda s: s.q != s.d).alias("other")
-    )
+    def pairs(shift: Column) -> Column:
+        beside = F.transform("question", lambda word, k: F.struct(k.alias("k"), word.alias("q"), F.get("words", (k + shift).cast("int")).alias("d")))
+        return F.struct(shift.alias("shift"), F.filter(beside, lambda p: kind(p.q) == kind(p.d)).alias("pairs"))
+
+    def slots(at: Column) -> Column:
+        found = F.transform(F.filter(at.pairs, lambda p: p.q.startswith("#")), lambda p: F.struct(p.q.alias("q"), p.d.alias("d")))
+        return F.struct(at.shift.alias("shift"), at.pairs.alias("pairs"), F.array_distinct(found).alias("slots"))
+
+    def agreeing(at: Column) -> Column:
+        held = F.filter(at.pairs, lambda p: ~F.exists(at.slots, lambda s: (s.q == p.q) != (s.d == p.d)))
+        return F.struct(
+            at.shift.alias("shift"), F.transform(held, lambda p: p.k).alias("held"), F.exists(at.slots, lambda s: s.q != s.d).alias("other")
+        )
+
+    at = F.transform(F.transform(F.transform("shifts", pairs), slots), agreeing)
+    laid = laid.select("doc_id", "item_id", F.size("question").alias("size"), F.inline(at))
 
     # Single words agree by chance at many places. Of the places beside the best one, only runs of three count.
     def in_run(k: Column, i: Column) -> Column:

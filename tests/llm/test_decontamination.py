@@ -88,3 +88,12 @@ def test_every_copied_item_of_the_tables(spark, sf001):
     got = leaked_benchmark_items(spark, sf001)
     assert copied.count() > 0 and copied.join(got, ["doc_id", "item_id"], "left_anti").count() == 0
     assert got.select("doc_id").distinct().count() <= 1.2 * copied.select("doc_id").distinct().count() + 2
+
+
+def test_long_lists_of_numbers(spark):
+    """Every place of such a document looks like the question, but only one holds its values."""
+    listed = [str(k) for k in range(100, 30_100)]
+    docs = spark.createDataFrame([(1, " ".join(listed)), (2, " ".join(listed[:50]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(listed[20_000:20_006]))], "item_id long, text string")
+    got = {r.doc_id: (r.agreement, r.other_values) for r in find_leaks(docs, items).collect()}
+    assert got == {1: (1.0, False), 2: (1.0, True)}

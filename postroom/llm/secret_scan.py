@@ -17,12 +17,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.llm.decontamination import _sieved
 from postroom.workspace import new_folder, saved
 
 LEAST_LENGTH = 16
 VALUE = rf"([A-Za-z0-9+/_-]{{{LEAST_LENGTH},}})"
 #: A word is in the dictionary if all documents together hold it so often.
 DICTIONARY_COUNT = 5
+#: At most so many values of 8 bytes are sent to every task, to keep words out that no candidate holds.
+SIEVE = 1 << 23
 NAMES_SECRET = r"(?i)(pass|pwd|secret|token|key|auth|cred|bearer)"
 NAMES_EXAMPLE = r"(?i)(test|example|sample|dummy|fixture|placeholder|mock)"
 TREES, DEPTH, SEED = 24, 7, 11
@@ -74,16 +77,16 @@ def _letter_runs(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0)
 
 
-def describe(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+def describe(candidates: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """Add the forest's traits. ``covered`` is the share of the candidate in letter runs that all of
     ``docs`` together hold as words ``DICTIONARY_COUNT`` times or more."""
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).groupBy("word").count()
-    dictionary = words.select(F.regexp_extract(F.lower("word"), r"^\P{L}*(\p{L}{3,})\P{L}*$", 1).alias("run"), "count")
-    runs = candidates.select("value", F.explode(F.array_distinct(_letter_runs("value"))).alias("run")).distinct()
-    # Only words that some candidate contains are of interest, and those are few.
-    known = dictionary.where("run != ''").join(runs.select("run").distinct(), "run", "left_semi").groupBy("run").agg(
-        F.sum("count").alias("count")
-    ).where(F.col("count") >= DICTIONARY_COUNT)
+    runs = saved(candidates.select("value", F.explode(F.array_distinct(_letter_runs("value"))).alias("run")).distinct(), f"{folder}/runs")
+    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word"))
+    words = words.select(F.regexp_extract(F.lower("word"), r"^\P{L}*(\p{L}{3,})\P{L}*$", 1).alias("run")).where("run != ''")
+    # Only words that some candidate contains are of interest. Of the others hardly any is shuffled.
+    asked = runs.select("run", F.xxhash64("run").alias("hash")).distinct()
+    found = _sieved(words.withColumn("hash", F.xxhash64("run")), "hash", asked, "hash", SIEVE)
+    known = found.groupBy("run").count().where(F.col("count") >= DICTIONARY_COUNT)
     covered = runs.join(known.select("run"), "run").groupBy("value").agg(F.sum(F.length("run")).alias("letters"))
     size = F.length("value")
 
@@ -130,7 +133,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     each. Without reviewed findings every candidate is reported with probability 1."""
     folder = new_folder(docs.sparkSession, "secret-scan")
     candidates = saved(find_candidates(docs), f"{folder}/candidates")
-    described = saved(describe(candidates, docs), f"{folder}/described")
+    described = saved(describe(candidates, docs, folder), f"{folder}/described")
     model = learn_forest(described, findings)
     judged = described.withColumn("probability", F.lit(1.0)) if model is None else model.transform(described).withColumn(
         "probability", F.get(vector_to_array("chances"), F.lit(1))

@@ -25,25 +25,29 @@ CENTROIDS = 4
 #: The share of training texts that lie beyond the rejection distance.
 REJECTED_SHARE = 0.002
 UNDETERMINED = "und"
+#: N-grams that are hashed at once.
 STRETCH = 1 << 20
-NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Such as fractions and Roman numerals, which count as parts of words elsewhere.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+NO_LETTERS = re.compile(rf"[\W_{NUMERALS}]+")
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed n-grams of a text's lower-case letters; None if it has no letter."""
+    letters = NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not letters:
+        return None
+    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     counts = np.zeros(DIMENSIONS, np.int64)
-    for start in range(0, len(text or ""), STRETCH):
-        letters = NO_LETTERS.sub(" ", text[start : start + STRETCH].lower()).strip()
-        if not letters:
-            continue
-        codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-        hashed = np.zeros(len(codes), np.uint32)
-        for n in range(1, max(NGRAMS) + 1):
-            hashed = (hashed[: len(codes) - n + 1] + codes[n - 1 :]) * np.uint32(0x9E3779B1)
+    for start in range(0, len(codes), STRETCH):
+        held = codes[start : start + STRETCH + max(NGRAMS) - 1]  # the last n-grams reach into the next stretch
+        hashed = np.zeros(len(held), np.uint32)
+        for n in range(1, min(max(NGRAMS), len(held)) + 1):
+            hashed = (hashed[: len(held) - n + 1] + held[n - 1 :]) * np.uint32(0x9E3779B1)
             hashed ^= hashed >> np.uint32(15)
             if n in NGRAMS:
-                counts += np.bincount(hashed % np.uint32(DIMENSIONS), minlength=DIMENSIONS)
-    return counts if counts.any() else None
+                counts += np.bincount(hashed[:STRETCH] % np.uint32(DIMENSIONS), minlength=DIMENSIONS)
+    return counts
 
 
 @dataclass

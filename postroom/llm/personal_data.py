@@ -68,7 +68,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``kind, start, end`` in code points, by kind and start; kinds count from 1."""
     spans = [(1, *span) for span in _emails(text)]
-    spans += [(2, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(2, *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for kind, pattern, least, most in ((3, CARD, 16, 19), (4, PHONE, 8, 15)):
         for m in pattern.finditer(text):
             digits = NO_DIGITS.sub("", m[0])

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from postroom.llm import language
 from postroom.llm.language import NGRAMS, document_languages, identify_language, is_held_out, learn_languages, ngram_counts
 
 SYLLABLES = {"aa": "ka to mi ne ru sa", "bb": "schl acht ung pfer grob", "cc": "eau oux ille tré ça"}
@@ -61,3 +62,16 @@ def test_held_out_documents_of_the_tables(spark, sf001):
 @pytest.mark.parametrize("doc_id", [0, 17])
 def test_split_by_id(spark, doc_id):
     assert spark.range(doc_id, doc_id + 1).select(is_held_out("id")).first()[0] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
+
+
+def test_numerals_are_no_letters():
+    assert all(ngram_counts(text) is None for text in ("²", "½ ²", "①", "Ⅷ", "１２_3"))
+    assert (ngram_counts("a½b") == ngram_counts("a b")).all()
+
+
+def test_long_texts_are_counted_as_a_whole(monkeypatch):
+    text = "Straße und ñandú, " * 40
+    whole = ngram_counts(text)
+    for size in (1, 2, 7, 100):
+        monkeypatch.setattr(language, "STRETCH", size)
+        assert (ngram_counts(text) == whole).all()

@@ -106,3 +106,10 @@ def test_without_texts(spark):
 def test_clean_documents_of_the_tables_stay_clean(spark, sf001):
     got = document_personal_data(spark, sf001).collect()
     assert sum(r.n_added for r in got) <= 0.2 * sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in got)
+
+
+def test_very_long_numbers():
+    # Made-up addresses behind more digits than Python turns into a number.
+    for zeros, end in (("0" * 5000, 5007), ("", 7)):
+        assert (2, 0, end) in pattern_spans(f"{zeros}1.1.1.1")
+    assert not any(kind == 2 for kind, _, _ in pattern_spans("9" * 5000 + ".1.1.1"))

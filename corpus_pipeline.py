@@ -1,7 +1,8 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the
-other tables. All stages but the last return documents with all their columns. Each result is written to
+other tables. All stages but the last return documents with all their columns. A null text is an empty one,
+and stages keep it; an empty table of documents gives an empty result. Each result is written to
 the session's shared work folder and read again by the next stage, so a lost executor never costs more
 than the current stage.
 """
@@ -28,19 +29,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, which only rows with the same id, text and source share."""
-    return docs.withColumn("row_id", F.xxhash64("doc_id", "text", "source"))
+def _new_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet."""
+    taken = {c.lower() for c in docs.columns}
+    return next(x for x in (name + "_" * k for k in range(len(taken) + 1)) if x not in taken)
+
+
+def _with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add an id that only rows with the same id, text and source share; also returns its name."""
+    name = _new_name(docs, "row_id")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text", "source")), name
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that share at least 80 % of their five-word shingles, keep the one with the smallest
-    id. Of repeated rows one is kept."""
-    rows = _with_row_ids(docs)
-    groups = similar_groups(rows.select(F.col("row_id").alias("doc_id"), "text"), length=5, percent=80)
-    first = rows.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id").distinct(), "row_id")
-    kept = first.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id"))["row_id"].alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
+    id. Of repeated rows one is kept, and all documents without words stay."""
+    rows, row_id = _with_row_ids(docs)
+    ids = rows.select(F.col(row_id).alias("row"), "doc_id")
+    groups = similar_groups(rows.select(F.col(row_id).alias("doc_id"), "text"), length=5, percent=80)
+    first = ids.join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row")
+    kept = first.groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias(row_id))
+    return rows.join(kept, row_id, "left_semi").dropDuplicates([row_id]).select(docs.columns)
 
 
 def drop_leaked_questions(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,16 +60,19 @@ def drop_leaked_questions(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat and leave out documents so that each source comes near its target."""
-    rows = _with_row_ids(docs)
-    mixed = mix_sources(rows.select(F.col("row_id").alias("doc_id"), "text", "source"))
-    copies = mixed.groupBy(F.col("doc_id").alias("row_id")).agg(F.sum("copies").alias("copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return rows.dropDuplicates(["row_id"]).join(copies.where("copies > 0"), "row_id").select(*docs.columns, times.alias("copy")).drop("copy")
+    rows, row_id = _with_row_ids(docs)
+    mixed = mix_sources(rows.select(F.col(row_id).alias("doc_id"), "text", "source"))
+    copies = mixed.groupBy(F.col("doc_id").alias(row_id)).agg(F.sum("copies").cast("int").alias("n")).where("n > 0")
+    copies = copies.select(row_id, F.explode(F.sequence(F.lit(1), F.col("n")))).select(row_id)
+    return rows.dropDuplicates([row_id]).join(copies, row_id).select(docs.columns)
 
 
 def write_token_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the training sequences, and return what each document takes in them."""
-    return tokenized_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Write the training sequences, and return what each document takes in them. Documents come in
+    random order, so that copies of a text hardly ever share a sequence."""
+    # The table was written before, so a row has the same number whenever it is read.
+    order = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    return tokenized_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order)
 
 
 STAGES = [

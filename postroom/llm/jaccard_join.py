@@ -13,10 +13,12 @@ group, the other pairs among them are not compared. The join treats sets by size
 - **The boundary** is the smallest size for which enumerating subsets costs more than the lists.
 
 Within a list, all sets are first compared with the most central one, which joins large groups of near
-copies without all their pairs. What the list holds of other groups is then compared in chunks.
+copies without all their pairs. What the list holds of other groups is then compared in chunks. In the
+first rounds each set is paired only with the nearest set of another group: one link joins two groups as
+well as all links between them. The last round pairs what still lies in different groups, so none is lost.
 
-A set's sketch has about one bit for each of its shingles: whether an even or odd number of them falls
-on it. Sketches differ in no more bits than their sets differ in shingles, so most candidates can be
+A set's sketch has four to eight bits for each of its shingles: whether an even or odd number of them
+falls on it. Sketches differ in no more bits than their sets differ in shingles, so most candidates can be
 ruled out by sketches alone, without losing a link. The others are verified on their whole shingle sets.
 """
 
@@ -40,7 +42,9 @@ from postroom.workspace import new_folder, saved
 VERIFY_ROWS = 4
 #: Sets of a list that are compared at once, and the bytes that their sketches are folded to.
 CHUNK_SETS = 128
-CHUNK_SKETCH_BYTES = 512
+CHUNK_SKETCH_BYTES = 2048
+#: How often each set is first paired with the nearest one of another group only.
+NEAREST_ROUNDS = 1
 
 
 class SetKeys:
@@ -104,7 +108,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _sketch(shingles: np.ndarray) -> bytes:
     """Which of 64 or more bits an odd number of the shingles falls on."""
-    bits = max(64, 1 << len(shingles).bit_length())
+    bits = max(64, 4 << len(shingles).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1 == 1).tobytes()
 
 
@@ -204,8 +208,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, length: int
     return saved(verified.select("a", "b"), f"{folder}/links")
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a list, lie in different groups, and may be similar.
+def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, folder: str, nearest: bool) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a list, lie in different groups, and may be similar. With
+    ``nearest``, each set is paired with the nearest of a chunk only.
 
     Chunks of a list's largest group are compared with the rest only, never with each other."""
     sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("group_size"))
@@ -246,8 +251,9 @@ def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame,
                 ids, in_group, n, sketch = unpacked(right, size)
                 for a, group, n_a, sketch_a in zip(*unpacked(left, size)):
                     differing = np.bitwise_count(sketch ^ sketch_a).sum(axis=1, dtype=np.int64)
-                    b = ids[(in_group != group) & (differing * (100 + percent) <= (n + n_a) * (100 - percent))]
-                    if len(b):
+                    near = np.flatnonzero((in_group != group) & (differing * (100 + percent) <= (n + n_a) * (100 - percent)))
+                    if len(near):
+                        b = ids[near[[np.argmin(differing[near])]] if nearest else near]
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return x.join(y, "key").where("x_largest OR x_chunk <= y_chunk").select("x", "y").mapInArrow(compared, "a long, b long").distinct()
@@ -282,10 +288,14 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
     central = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
     links = _similar(central, docs, sketches, length, percent, f"{folder}/central")
-    others = _between_groups(members, connected_components(links), sketches, percent, folder)
-    links = links.unionByName(_similar(others, docs, sketches, length, percent, f"{folder}/others"))
-
     groups = connected_components(links)
+    for number in range(NEAREST_ROUNDS + 1):
+        work = f"{folder}/others-{number}"
+        others = saved(_between_groups(members, groups, sketches, percent, work, number < NEAREST_ROUNDS), f"{work}/candidates")
+        if others.isEmpty():
+            break
+        links = links.unionByName(_similar(others, docs, sketches, length, percent, work))
+        groups = connected_components(links)
     placed = filled.select("doc_id", "n_shingles", "set_id").join(groups, filled.set_id == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("group")
     )

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.workspace import new_folder, saved
@@ -158,14 +158,17 @@ class SequenceReader:
             yield ids[max(0, start - k * self.full) : stop - k * self.full]
 
 
-def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def write_sequences(
+    docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, length: int = SEQUENCE_TOKENS, order: Column | None = None
+) -> DataFrame:
     """Write all rows of ``docs`` (``doc_id``, ``text``; other columns are ignored) below
     ``folder`` and return the table of parts: ``part, sequences, documents, n_documents, n_tokens``.
 
     A null text is written as its end id alone. Rows that share a ``doc_id`` are all written, next
-    to each other. An empty table writes no files. ``folder`` must be new, and on storage that all
+    to each other. ``order`` is another order than that of ``doc_id``. An empty table writes no files. ``folder`` must be new, and on storage that all
     executors share and pyarrow can write to."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    by = ["doc_id"] if order is None else ["place"]
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([] if order is None else [order.alias("place")]))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     run = uuid.uuid4().hex[:8]
 
@@ -197,7 +200,7 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, end_id: i
         row = {"part": task.partitionId(), "sequences": f"{stem}.sequences.arrow", "documents": f"{stem}.documents.arrow", "n_documents": len(sizes), "n_tokens": int(sizes.sum())}
         yield pa.RecordBatch.from_pylist([row])
 
-    ordered = docs.repartitionByRange(-(-size // PART_BYTES) or 1, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange(-(-size // PART_BYTES) or 1, *by).sortWithinPartitions(*by, "text").select("doc_id", "text")
     kinds = "part long, sequences string, documents string, n_documents long, n_tokens long"
     return saved(ordered.mapInArrow(written, kinds), f"{new_folder(docs.sparkSession, 'token-parts')}/parts")
 
@@ -232,9 +235,9 @@ def read_documents(parts: DataFrame) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenized_documents(spark, docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def tokenized_documents(spark, docs: DataFrame, tokenizer_file: str, order: Column | None = None) -> DataFrame:
     """Write the documents' ids below the session's work folder and return what the files hold."""
-    return read_documents(write_sequences(docs, tokenizer_file, new_folder(spark, "token-files")))
+    return read_documents(write_sequences(docs, tokenizer_file, new_folder(spark, "token-files"), order=order))
 
 
 def document_token_files(spark, root: str) -> DataFrame:

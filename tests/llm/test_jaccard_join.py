@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from postroom.llm import jaccard_join
 from postroom.llm.jaccard_join import SetKeys, similar_groups
 
 
@@ -72,3 +73,29 @@ def test_empty_tables_repeated_rows_and_other_columns(spark):
     rows = [(2, "a b c d e f", 1, "x"), (2, "a b c d e f", 1, "x"), (1, "A b c d e f", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, keys long, component_id string")
     assert sorted(map(tuple, similar_groups(docs).collect())) == [(1, 2, 1), (2, 2, 1), (2, 2, 1)]
+
+
+def test_pairs_grow_no_faster_than_texts(spark, monkeypatch):
+    """Many copies of one text, edited so that some pairs are similar and others just not."""
+    pairs = []
+    between = jaccard_join._between_groups
+
+    def counted(*args):
+        found = between(*args)
+        pairs[-1] += found.count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_between_groups", counted)
+    r = random.Random(3)
+    text = [f"w{r.randrange(5000)}" for _ in range(300)]
+    for number in (150, 600):
+        rows = []
+        for i in range(number):
+            copy = list(text)
+            for k in r.sample(range(300), 8):
+                copy[k] = f"x{r.randrange(10**6)}"
+            rows.append((i, " ".join(copy)))
+        pairs.append(0)
+        got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+        assert sorted(map(tuple, got)) == brute(rows, 5, 80)
+    assert pairs[1] <= 6 * pairs[0] + 600

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postroom.operators.snapshots import SnapshotTable
 from postroom.operators.words import merge_totals, top_words, word_totals
+from postroom.sources.csv import read_csv_text, split_by_type
 from postroom.sources.tables import load_table, read_table, same_or_nested
-from postroom.workspace import new_folder
+from postroom.workspace import new_folder, saved
 
 
 def parse_job_args(argv: Sequence[str]) -> argparse.Namespace:
@@ -51,6 +54,22 @@ def run_etl(
     return int(written.get["rows"])
 
 
+def load_csv(spark: SparkSession, source: str, target: str, rejects: str, schema: StructType) -> tuple[int, int]:
+    """Replace ``target`` with the records of a CSV export, typed by ``schema``, and ``rejects`` with
+    those that hold a field of another type, as text. Returns how many were loaded and rejected.
+
+    The files are parsed once; both tables are written from the parsed text."""
+    places = (source, target, rejects)
+    if any(same_or_nested(spark, a, b) for a, b in combinations(places, 2)):
+        raise ValueError(f"source, target and rejects must be apart: {places}")
+    texts = saved(read_csv_text(spark, source, schema.fieldNames()), new_folder(spark, "csv-text"))
+    counts = []
+    for part, place in zip(split_by_type(texts, schema), (target, rejects)):
+        part.write.mode("overwrite").parquet(place)
+        counts.append(spark.read.parquet(place).count())
+    return tuple(counts)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     import sys
 
@@ -111,8 +130,6 @@ STORED_OBJECTS_SCHEMA = (
 
 def source_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the object listing with its declared schema, checking the files against it."""
-    from pyspark.sql.types import StructType
-
     schema = StructType.fromDDL(STORED_OBJECTS_SCHEMA)
     return read_table(spark, f"{root.rstrip('/')}/stored_objects.parquet", "parquet", schema)
 

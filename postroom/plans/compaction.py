@@ -25,10 +25,10 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_sizes(spark: SparkSession, store: str, column: str) -> DataFrame:
-    """``folder, size_bytes`` of every data file, by the value of the partition ``column``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store).select("path", "length")
+    """``folder, size_bytes, path, written_at`` of every data file, by the value of the partition ``column``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)
     value = F.url_decode(F.regexp_replace(F.regexp_extract("path", rf"/{column}=([^/]*)/[^/]*\z", 1), r"\+", "%2B"))
-    return files.select(value.alias("folder"), F.col("length").alias("size_bytes"))
+    return files.select(value.alias("folder"), F.col("length").alias("size_bytes"), "path", F.col("modificationTime").alias("written_at"))
 
 
 def _unfinished(spark: SparkSession, store: str) -> list:
@@ -41,7 +41,8 @@ def _note(spark: SparkSession, store: str, *entry) -> None:
     spark.createDataFrame([entry], ENTRY).coalesce(1).write.mode("append").parquet(f"{store}/{JOURNAL}")
 
 
-def _folder(column: str) -> Column:
+def folder_name(column: str) -> Column:
+    """The name that :func:`file_sizes` gives to a row's folder."""
     return F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE))
 
 
@@ -50,7 +51,7 @@ def read_store(spark: SparkSession, store: str, column: str) -> DataFrame:
     store = store.rstrip("/")
     rows = spark.read.parquet(store)
     for copy, folders, _ in _unfinished(spark, store):
-        rest = rows.where(~_folder(column).isin(folders))
+        rest = rows.where(~folder_name(column).isin(folders))
         rows = rest.unionByName(spark.read.schema(rows.schema).parquet(copy))
     return rows
 
@@ -68,7 +69,7 @@ def compact_store(spark: SparkSession, store: str, column: str) -> list[str]:
     folders = sorted(r.folder for r in crowded.select("folder").collect())
     if folders:
         copy = new_folder(spark, "compaction")
-        spark.read.parquet(store).where(_folder(column).isin(folders)).write.parquet(copy)
+        spark.read.parquet(store).where(folder_name(column).isin(folders)).write.parquet(copy)
         _note(spark, store, copy, folders, False)
         _replace(spark, store, column, copy, folders)
     return folders
@@ -78,7 +79,7 @@ def _replace(spark: SparkSession, store: str, column: str, copy: str, folders: l
     """Write the rows of a copy in place of their folders, in files of about equal size."""
     rows = spark.read.parquet(copy)
     sizes = file_sizes(spark, store, column).groupBy("folder").agg(F.ceil(F.sum("size_bytes") / MERGED_BYTES).alias("n_files"))
-    numbered = rows.select(F.struct("*").alias("row"), _folder(column).alias("folder"), F.monotonically_increasing_id().alias("number"))
+    numbered = rows.select(F.struct("*").alias("row"), folder_name(column).alias("folder"), F.monotonically_increasing_id().alias("number"))
     part = F.pmod("number", F.coalesce("n_files", F.lit(1)))
     merged = numbered.join(sizes, "folder", "left").repartition("folder", part).select("row.*")
     merged.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store)

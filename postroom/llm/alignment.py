@@ -214,9 +214,9 @@ class Chunk:
         return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, TYPES)], names)
 
 
-def _with_counts(chunks: DataFrame) -> DataFrame:
-    """Add to each chunk, in the order of its pairs, their ``counts`` over all documents, and whether
-    each is the ``best`` of its id on side A."""
+def _pair_counts(chunks: DataFrame) -> DataFrame:
+    """For each chunk and ``place`` in its list of pairs the pair's ``count`` over all documents, and whether
+    that is the ``best`` of its id on side A."""
     seen = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "held")).select(
         "chunk", "place", F.col("held.pairs").alias("pair"), "held.holders"
     )
@@ -224,9 +224,7 @@ def _with_counts(chunks: DataFrame) -> DataFrame:
     # An id of A meets at most as many ids as B's vocabulary has.
     most = F.max("count").over(Window.partitionBy(F.shiftright("pair", 32)))
     counts = counts.withColumn("best", F.col("count") == most)
-    found = F.array_sort(F.collect_list(F.struct("place", "count", "best")))
-    found = seen.join(counts, "pair").groupBy("chunk").agg(found.alias("found"))
-    return chunks.join(found, "chunk", "left").select("*", F.col("found.count").alias("counts"), F.col("found.best").alias("best"))
+    return seen.join(counts, "pair").select(F.col("chunk").alias("in_chunk"), "place", "count", "best")
 
 
 def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
@@ -256,25 +254,25 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         if chunk.doc_id:
             yield chunk.row(aligner.b.size)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                held = {name: batch[name][k].values for name in batch.schema.names}
-                places, times = (held[name].to_numpy() for name in ("places", "times"))
-                doc = np.repeat(np.arange(len(held["doc_id"])), held["distinct_links"].to_numpy())
-                sums = []
-                for name in ("best", "counts"):
-                    value = held[name].to_numpy(zero_copy_only=False).astype(np.int64) if len(places) else places
-                    total = np.zeros(len(held["doc_id"]), np.int64)
-                    np.add.at(total, doc, value[places] * times)
-                    sums.append(pa.array(total))
-                columns = [*(held[name] for name in OF_DOCUMENTS), *sums, held["groups_sha256"]]
-                yield pa.RecordBatch.from_arrays(columns, [*OF_DOCUMENTS, "n_best", "count_sum", "groups_sha256"])
+    def summed(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        held = {name: chunk[name].combine_chunks()[0].values for name in chunk.schema.names if name != "chunk"}
+        places, times = (held[name].to_numpy() for name in ("places", "times"))
+        doc = np.repeat(np.arange(len(held["doc_id"])), held["distinct_links"].to_numpy())
+        sums = []
+        for name in ("best", "count"):
+            value, total = np.zeros(len(found), np.int64), np.zeros(len(held["doc_id"]), np.int64)
+            value[found["place"].to_numpy()] = found[name].to_numpy()
+            np.add.at(total, doc, value[places] * times)
+            sums.append(pa.array(total))
+        columns = [*(held[name] for name in OF_DOCUMENTS), *sums, held["groups_sha256"]]
+        return pa.Table.from_arrays(columns, [*OF_DOCUMENTS, "n_best", "count_sum", "groups_sha256"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chunks = saved(rows.mapInArrow(gathered, CHUNK), f"{new_folder(docs.sparkSession, 'aligned')}/chunks")
-    used = [*OF_DOCUMENTS, *OF_LINKS, "counts", "best", "groups_sha256"]
-    return _with_counts(chunks).select(used).mapInArrow(
+    # A chunk is a large row. Writers and readers hold many rows of a file at once, so each gets its own file.
+    chunks = saved(rows.mapInArrow(gathered, CHUNK), f"{new_folder(docs.sparkSession, 'aligned')}/chunks", maxRecordsPerFile=1)
+    links = chunks.select("chunk", *OF_DOCUMENTS, *OF_LINKS, "groups_sha256")
+    # Tasks take one chunk after the other, with its counts.
+    return links.groupBy("chunk").cogroup(_pair_counts(chunks).groupBy("in_chunk")).applyInArrow(
         summed, ", ".join(f"{name} long" for name in (*OF_DOCUMENTS, "n_best", "count_sum")) + ", groups_sha256 string"
     )
 

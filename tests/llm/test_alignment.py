@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -96,3 +97,15 @@ def test_ids_of_long_texts(text):
 
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
+
+
+def test_tasks_hold_one_chunk_at_a_time(spark, monkeypatch, tmp_path):
+    """Readers and writers of Parquet hold many rows of a file at once, and chunks are large rows."""
+    monkeypatch.setattr(alignment, "CHUNK_CHARS", 100)
+    monkeypatch.setattr(alignment, "SLICE_CHARS", 50)
+    monkeypatch.setattr(alignment, "new_folder", lambda spark, purpose: str(tmp_path / purpose))
+    docs = spark.createDataFrame([(k, f"the text of document {k} " * 5) for k in range(20)], "doc_id long, text string").coalesce(1)
+    found = align_tokens(docs, *FILES)
+    assert found.count() == 20
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "aligned" / "chunks").glob("*.parquet")]
+    assert sum(rows) > 5 and max(rows) == 1

@@ -12,6 +12,7 @@ from postroom.operators.history import distinct_versions, validity_intervals
 from postroom.operators.joins import as_of_join
 from postroom.plans.intake import assessed_deliveries
 from postroom.sources.tables import load_table
+from postroom.workspace import new_folder
 
 RISK_CATEGORIES = ["channel_n", "schema_n", "sender_state", "hour_n", "sender_n"]
 RISK_NUMBERS = ["is_late", "no_sent_at", "log_size", "out_of_force"]
@@ -55,9 +56,10 @@ def envelope_features(spark: SparkSession, root: str) -> DataFrame:
 def rejection_risk_model(spark: SparkSession, root: str, cutoff: str = "2025-05-01") -> DataFrame:
     """Train a logistic regression on files received before ``cutoff`` and score the later
     ones: ``source_id, received_at, risk_score, predicted_reject, is_rejected``."""
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     feats = envelope_features(spark, root).checkpoint()
     train = feats.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
@@ -67,22 +69,13 @@ def rejection_risk_model(spark: SparkSession, root: str, cutoff: str = "2025-05-
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[c + "_v" for c in RISK_CATEGORIES] + RISK_NUMBERS, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*idx, enc, vec, lr]).fit(train)
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
-
-    # Score with the fitted coefficients as plain column expressions: the coefficient vector is
-    # as long as the feature vector (tens of values), and scoring stays in the JVM.
-    fitted = model.stages[-1]
-    weights = [float(w) for w in fitted.coefficients.toArray()]
-    features = PipelineModel(stages=model.stages[:-1]).transform(test)
-    margin = F.aggregate(
-        F.zip_with(vector_to_array("features"), F.array(*[F.lit(w) for w in weights]), lambda x, w: x * w),
-        F.lit(float(fitted.intercept)),
-        lambda acc, v: acc + v,
-    )
-    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    return features.select(
+    # There is a weight for every sender, so vectors stay sparse. A stored model comes back without its
+    # training summary, which cannot be sent to tasks.
+    stored = new_folder(spark, "risk-model")
+    Pipeline(stages=[*idx, enc, vec, lr]).fit(train).save(stored)
+    scored = PipelineModel.load(stored).transform(test)
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-vector_to_array("rawPrediction")[1]))
+    return scored.select(
         "source_id", "received_at", risk.alias("risk_score"), (risk >= 0.5).alias("predicted_reject"),
         (F.col("label") == 1.0).alias("is_rejected"),
     )

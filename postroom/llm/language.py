@@ -27,14 +27,19 @@ REJECTED_SHARE = 0.002
 UNDETERMINED = "und"
 #: N-grams that are hashed at once.
 STRETCH = 1 << 20
-#: Such as fractions and Roman numerals, which count as parts of words elsewhere.
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
-NO_LETTERS = re.compile(rf"[\W_{NUMERALS}]+")
+NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Such as fractions and Roman numerals, which the pattern takes for parts of words. They are blanked
+#: before it, because a pattern that names them all is slow on every text.
+NUMERALS = {c: " " for c in range(0x110000) if chr(c).isnumeric() and not chr(c).isalpha() and not chr(c).isdecimal()}
+NUMERAL_SIGNS = frozenset(map(chr, NUMERALS))
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed n-grams of a text's lower-case letters; None if it has no letter."""
-    letters = NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    text = (text or "").lower()
+    if not text.isascii() and not NUMERAL_SIGNS.isdisjoint(text):
+        text = text.translate(NUMERALS)
+    letters = NO_LETTERS.sub(" ", text).strip()
     if not letters:
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)

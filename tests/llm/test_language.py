@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 
 import numpy as np
@@ -69,6 +70,14 @@ def test_numerals_are_no_letters():
     assert (ngram_counts("a½b") == ngram_counts("a b")).all()
 
 
+def test_counting_takes_little_time_per_letter():
+    text = "Grüße an alle Leute " * 100_000
+    ngram_counts("ab")
+    began = time.process_time()
+    assert ngram_counts(text) is not None
+    assert time.process_time() - began < 2
+
+
 def test_long_texts_are_counted_as_a_whole(monkeypatch):
     text = "Straße und ñandú, " * 40
     whole = ngram_counts(text)

@@ -33,3 +33,14 @@ def test_latest_per_key_is_a_partial_aggregate(spark, sf001):
     plan = _physical(reports.latest_message_version(spark, sf001))
     assert "partial_max_by" in plan
     assert "Window" not in plan
+
+
+def test_only_documents_with_repeats_are_taken_apart(spark, monkeypatch):
+    # Made-up documents: line numbers repeat, are all different, are missing twice, or belong to a rejected file.
+    rows = [("a", True, ([(1,), (2,), (1,), (1,)],)), ("b", True, ([(1,), (2,)],)), ("c", True, ([(None,), (None,)],)), ("d", False, None)]
+    held = spark.createDataFrame(rows, "source_id string, is_valid boolean, doc struct<items: array<struct<line_no: int>>>")
+    monkeypatch.setattr(reports, "assessed_deliveries", lambda *_: held)
+    found = reports.duplicate_line_numbers(spark, "")
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 3), ("c", None, 2)]
+    explode = found._jdf.queryExecution().optimizedPlan().toString().partition("Generate explode")[2]
+    assert "array_distinct" in explode

@@ -35,64 +35,100 @@ SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 #: Text bytes behind one pair of files.
 PART_BYTES = 64 << 20
-#: Text bytes whose words are looked up together, and the most words remembered in a task.
-SLICE_BYTES = 1 << 20
-REMEMBERED_WORDS = 1 << 18
+#: Text bytes whose words are looked up together, and the bytes of words remembered in a task.
+SLICE_BYTES = 4 << 20
+REMEMBERED_BYTES = 32 << 20
+#: Words that the tokenizer gets in one call, and those whose ids are put in place at once.
+CALL_WORDS, JOINED_WORDS = 1 << 13, 1 << 17
 #: A space before anything but a visible character. Elsewhere, a space starts a new word for the
 #: tokenizer, and the ids of a text are those of its words.
 ODD_SPACE = r" ([\s\pZ\x1c-\x1f\x85]|$)"
+#: Words of visible characters, with or without the space before them.
+PLAIN_WORD = r"^ ?[^\s\pZ\pC]+$"
 
 
 class WordEncoder:
-    """Ids of whole texts by a byte-level tokenizer, which sees each distinct word only once."""
+    """Ids of whole texts by a byte-level tokenizer, which sees each distinct word only once.
+
+    Remembered words are an Arrow column, and their ids lie end to end in one array. Both take a few
+    bytes a word, so a task can remember most words of its part."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.type).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Words without inner white space are encoded as lines of one text, which is faster."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        plain = [w for w in new if len(w.split()) == 1 and w[-1:].strip() and "<|" not in w] if len(self.line_end) == 1 else []
-        ids = np.array(self.tokenizer.encode("\n".join([*plain, ""]), add_special_tokens=False).ids, self.type)
-        ends = np.flatnonzero(ids == self.line_end[0])
-        if len(ends) == len(plain):
-            data, width, at = ids.tobytes(), ids.itemsize, 0
-            for word, end in zip(plain, ends.tolist()):
-                self.known[word] = data[at * width : end * width]
-                at = end + 1
-        rest = [w for w in new if w not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[word] = self._packed(found.ids)
+        self.line_end = self._ids(["\n"])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, self.type), np.zeros(1, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.type) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and how many each has. Plain words are encoded as lines of
+        one text, which is faster."""
+        if plain and len(self.line_end) == 1:
+            ids = self._ids(["\n".join([*words, ""])])[0]
+            is_end = ids == self.line_end[0]
+            ends = np.flatnonzero(is_end)
+            if len(ends) == len(words):
+                return ids[~is_end], np.diff(ends, prepend=-1) - 1
+        found = self._ids(words)
+        return np.concatenate(found), np.array([len(x) for x in found], np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered; new ones are learnt."""
+        if self.words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        places = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.and_not(pc.match_substring_regex(words, PLAIN_WORD), pc.match_substring(words, "<|")).to_numpy(zero_copy_only=False)[new]
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        places[new] = len(self.words) + np.arange(len(new))
+        learnt, n_plain = words.take(pa.array(new)), int(is_plain.sum())
+        ids, sizes = [self.ids], []
+        for first, last, plain in ((0, n_plain, True), (n_plain, len(new), False)):
+            for at in range(first, last, CALL_WORDS):
+                found, size = self._word_ids(learnt[at : min(at + CALL_WORDS, last)].to_pylist(), plain)
+                ids.append(found)
+                sizes.append(size)
+        if sizes:
+            self.words, self.ids = pa.concat_arrays([self.words, learnt]), np.concatenate(ids)
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes)))
+        return places
+
+    def _joined(self, places: np.ndarray) -> np.ndarray:
+        """The ids of remembered words in a row."""
+        parts = []
+        for at in range(0, len(places), JOINED_WORDS):
+            part = places[at : at + JOINED_WORDS]
+            starts = self.ends[part]
+            sizes = self.ends[part + 1] - starts
+            ends = np.cumsum(sizes)
+            parts.append(self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])])
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. Null counts as empty."""
+        if not len(texts):
+            return
         texts = pc.fill_null(texts, "")
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
-        spaced = [" " + w for w in coded.dictionary.to_pylist()]
-        odd = pc.match_substring_regex(texts, ODD_SPACE).to_pylist()
         starts = words.offsets.to_numpy()
         starts = starts - starts[0]
-        codes = coded.indices.to_numpy()
-        firsts = [spaced[c][1:] for c in codes[starts[:-1]].tolist()] if len(codes) else []
-        self._learn([*spaced, *dict.fromkeys(firsts)])
-        packed = [self.known[w] for w in spaced]
-        for k, (text, first) in enumerate(zip(texts, firsts)):
-            if odd[k]:
-                yield np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, self.type)
-            else:
-                rest = codes[starts[k] + 1 : starts[k + 1]].tolist()
-                yield np.frombuffer(self.known[first] + b"".join([packed[c] for c in rest]), self.type)
+        # All words but a text's first one have a space before them.
+        codes = coded.indices.to_numpy().copy()
+        firsts = coded.dictionary.take(pa.array(codes[starts[:-1]])).dictionary_encode()
+        codes[starts[:-1]] = len(coded.dictionary) + firsts.indices.to_numpy()
+        spaced = pc.binary_join_element_wise("", coded.dictionary, " ")
+        places = self._places(pa.concat_arrays([spaced, firsts.dictionary]))
+        odd = pc.match_substring_regex(texts, ODD_SPACE).to_pylist()
+        for k, text in enumerate(texts):
+            yield self._ids([text.as_py()])[0] if odd[k] else self._joined(places[codes[starts[k] : starts[k + 1]]])
 
 
 def _slices(column: pa.Array) -> Iterator[pa.Array]:

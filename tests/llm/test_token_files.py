@@ -31,6 +31,31 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
         assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in batch]
 
 
+class Listening:
+    """A tokenizer that notes how many characters it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.heard = tokenizer, 0
+
+    def __getattr__(self, name):
+        def called(texts, **options):
+            self.heard += sum(map(len, texts))
+            return getattr(self.tokenizer, name)(texts, **options)
+
+        return called
+
+
+def test_words_stay_known_among_very_many_others(tokenizer):
+    texts = pa.array([" ".join(f"{k:x}," for k in range(first, first + 150_000)) for first in (0, 150_000, 300_000)])
+    encoder = WordEncoder(FILE)
+    for k in range(len(texts)):
+        list(encoder.encode(texts[k : k + 1]))
+    encoder.tokenizer = Listening(encoder.tokenizer)
+    again = list(encoder.encode(texts[:1]))
+    assert encoder.tokenizer.heard == 0
+    assert again[0].tolist() == tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer, scratch, monkeypatch):
     texts = [*odd_texts(), None, "", "word " * 300_000]
     rows = [(7 * i % 1009, t, i) for i, t in enumerate(texts)]

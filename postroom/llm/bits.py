@@ -22,7 +22,8 @@ def bit_table(keys: DataFrame, column: str) -> np.ndarray:
         F.call_function("bitmap_bucket_number", "place").alias("bucket")
     ).agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", "place")).alias("bits"))
     table = np.zeros((BITS // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
-    for row in rows.toLocalIterator():
+    # At most as many rows as the table has buckets: one job brings them all.
+    for row in rows.collect():
         table[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return table.reshape(-1)
 

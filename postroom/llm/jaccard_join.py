@@ -30,13 +30,14 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.llm.bits import bit_table, may_hold
 from postroom.llm.shingles import BASE, WordHasher, mixed, shingle_set
 from postroom.operators.graph import connected_components
-from postroom.workspace import new_folder, saved
+from postroom.workspace import new_folder, passing_folder, saved
 
 #: Looking a set up in its lists also means verifying what is found: about so many rows' work.
 VERIFY_ROWS = 4
@@ -239,26 +240,66 @@ def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame,
     x = chunks.select("key", F.col("in_largest").alias("x_largest"), F.col("chunk").alias("x_chunk"), F.col("sets").alias("x"))
     y = chunks.where("NOT in_largest").select("key", F.col("chunk").alias("y_chunk"), F.col("sets").alias("y"))
 
-    def unpacked(sets: list[dict], size: int) -> tuple[np.ndarray, ...]:
-        numbers = np.array([(s["set_id"], s["group"], s["n"]) for s in sets], np.int64).T
-        return *numbers, np.stack([_folded(s["sketch"], size) for s in sets])
+    def unpacked(sets: list[pa.Array], size: int) -> tuple[np.ndarray, ...]:
+        *numbers, sketches = sets
+        held = [x if len(x) == size else _folded(x, size).tobytes() for x in sketches.to_pylist()]
+        return *(x.to_numpy() for x in numbers), np.frombuffer(b"".join(held), np.uint64).reshape(len(held), -1)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["x"], batch["y"]):
-                left, right = left.as_py(), right.as_py()
-                size = min(len(s["sketch"]) for s in left + right)
+                left, right = left.values.flatten(), right.values.flatten()
+                size = min(pc.min(pc.binary_length(sets[-1])).as_py() for sets in (left, right))
                 ids, in_group, n, sketch = unpacked(right, size)
+                found = []
                 for a, group, n_a, sketch_a in zip(*unpacked(left, size)):
                     differing = np.bitwise_count(sketch ^ sketch_a).sum(axis=1, dtype=np.int64)
                     near = np.flatnonzero((in_group != group) & (differing * (100 + percent) <= (n + n_a) * (100 - percent)))
                     if len(near):
                         b = ids[near[[np.argmin(differing[near])]] if nearest else near]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                        found.append((np.minimum(a, b), np.maximum(a, b)))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
 
     return x.join(y, "key").where("x_largest OR x_chunk <= y_chunk").select("x", "y").mapInArrow(compared, "a long, b long").distinct()
 
 
+def _lists_of_sets(docs: DataFrame, length: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``doc_id, n_shingles, set_id`` of all documents; the lists that hold different sets; and the sketches
+    of those sets. The keys of all sets take much room, and are gone afterwards."""
+    with passing_folder(docs.sparkSession, "set-keys") as keyed:
+        sets = saved(_shingled(docs, length, percent), f"{keyed}/sets")
+        filled = sets.where("n_shingles > 0")
+        # A list is of interest once it holds two different sets.
+        shared = filled.select("set_id", F.explode("keys").alias("key")).groupBy("key").agg(
+            F.min("set_id").alias("first"), F.max("set_id").alias("last")
+        ).where("first < last").select("key")
+        shared = saved(shared, f"{keyed}/lists")
+        members = saved(_members(filled, shared), f"{keyed}/members")
+        members = saved(_with_centres(members), f"{folder}/centred")
+        sketches = members.select("set_id").distinct().join(
+            filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")), "set_id"
+        ).select("set_id", "first.*")
+        return saved(sets.select("doc_id", "n_shingles", "set_id"), f"{folder}/sizes"), members, saved(sketches, f"{folder}/sketches")
+
+
+def _linked_groups(docs: DataFrame, members: DataFrame, sketches: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
+    """``node, component_id`` of the sets that links reach."""
+    central = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = _similar(central, docs, sketches, length, percent, f"{folder}/central")
+    groups = connected_components(links)
+    for number in range(NEAREST_ROUNDS + 1):
+        work = f"{folder}/others-{number}"
+        others = saved(_between_groups(members, groups, sketches, percent, work, number < NEAREST_ROUNDS), f"{work}/candidates")
+        if others.isEmpty():
+            break
+        found = _similar(others, docs, sketches, length, percent, work)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(links)
+    return groups
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``; other
     columns are ignored).
@@ -268,41 +309,18 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     ``length`` has one shingle of all of them. Null, empty and blank texts have none and link with
     nothing. Repeated rows are returned as often as they come; rows that share a ``doc_id`` but
     not a text belong to the group of each text. An empty table gives an empty result."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    folder = new_folder(docs.sparkSession, "similar-groups")
-    sets = saved(_shingled(docs, length, percent), f"{folder}/sets")
-    filled = sets.where("n_shingles > 0")
-
-    # A list is of interest once it holds two different sets.
-    shared = filled.select("set_id", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("set_id").alias("first"), F.max("set_id").alias("last")
-    ).where("first < last").select("key")
-    shared = saved(shared, f"{folder}/lists")
-    members = saved(_members(filled, shared), f"{folder}/members")
-    members = saved(_with_centres(members), f"{folder}/centred")
-
-    sketches = members.select("set_id").distinct().join(
-        filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")), "set_id"
-    ).select("set_id", "first.*")
-    sketches = saved(sketches, f"{folder}/sketches")
-
-    central = members.where("centre != set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = _similar(central, docs, sketches, length, percent, f"{folder}/central")
-    groups = connected_components(links)
-    for number in range(NEAREST_ROUNDS + 1):
-        work = f"{folder}/others-{number}"
-        others = saved(_between_groups(members, groups, sketches, percent, work, number < NEAREST_ROUNDS), f"{work}/candidates")
-        if others.isEmpty():
-            break
-        links = links.unionByName(_similar(others, docs, sketches, length, percent, work))
-        groups = connected_components(links)
-    placed = filled.select("doc_id", "n_shingles", "set_id").join(groups, filled.set_id == groups.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("group")
-    )
-    names = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "group").select("doc_id", "n_shingles", "component_id").unionByName(
-        sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    )
+    docs, spark = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), docs.sparkSession
+    with passing_folder(spark, "similar-groups") as folder:
+        sizes, members, sketches = _lists_of_sets(docs, length, percent, folder)
+        groups = _linked_groups(docs, members, sketches, length, percent, folder)
+        placed = sizes.where("n_shingles > 0").join(groups, sizes.set_id == groups.node, "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("group")
+        )
+        names = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+        found = placed.join(names, "group").select("doc_id", "n_shingles", "component_id").unionByName(
+            sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        )
+        return saved(found, new_folder(spark, "document-groups"))
 
 
 def near_copy_groups(spark, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Bytes of text hashed at once. Memory per task is about 100 times this, however long a text is.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACES = (9, 10, 11, 12, 13, 32)
 #: Odd multipliers of the hashes: the rolling base, and the two of the splitmix64 finaliser.
 BASE, MIX_A, MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB

@@ -1,12 +1,15 @@
 import random
 import re
+from glob import glob
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from postroom.llm import jaccard_join
+from postroom.llm.bits import bit_table, may_hold
 from postroom.llm.jaccard_join import SetKeys, similar_groups
+from postroom.workspace import work_root
 
 
 def shingles(text, length):
@@ -99,3 +102,31 @@ def test_pairs_grow_no_faster_than_texts(spark, monkeypatch):
         got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
         assert sorted(map(tuple, got)) == brute(rows, 5, 80)
     assert pairs[1] <= 6 * pairs[0] + 600
+
+
+def test_only_the_groups_stay_on_disk(spark):
+    def folders():
+        return set(glob(f"{work_root(spark).removeprefix('file:')}/*"))
+
+    before = folders()
+    docs = spark.createDataFrame(variants(2), "doc_id long, text string")
+    groups = similar_groups(docs)
+    assert {re.sub(r".*/|-\w+$", "", x) for x in folders() - before} <= {"document-groups", "components"}
+    assert groups.count() == docs.count()
+
+
+def test_a_bit_table_takes_few_jobs_however_many_partitions_there_are(spark):
+    keys = spark.range(0, 10**9, 10**6).selectExpr("id AS key")
+    changed = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("bits", "a bit table")
+        table = bit_table(keys, "key")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("bits")) < 10
+    assert may_hold(table, np.arange(0, 10**9, 10**6)).all()

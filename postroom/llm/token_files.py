@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from os.path import join
 
 import numpy as np
@@ -45,6 +46,31 @@ CALL_WORDS, JOINED_WORDS = 1 << 13, 1 << 17
 ODD_SPACE = r" ([\s\pZ\x1c-\x1f\x85]|$)"
 #: Words of visible characters, with or without the space before them.
 PLAIN_WORD = r"^ ?[^\s\pZ\pC]+$"
+#: Letters that every version of Unicode counts as such. Between them and any other character the
+#: tokenizer always cuts, and merges nothing across.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: The letters that a word begins with, and the rest of it.
+CUT_WORD = rf"^(?P<stem> ?[{LETTERS}]+)(?P<rest>(?:[\x00-@\[-`{{-\x7f](?s:.*))?)$"
+STEM = rf"^ ?[{LETTERS}]+$"
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: The visible character that stands for each byte in a byte-level vocabulary.
+BYTE_SIGNS = dict(zip([*_SHOWN, *sorted({*range(256)} - {*_SHOWN})], [*_SHOWN, *range(256, 324)]))
+
+
+#: The ids of some words, end to end, and how many each has.
+Found = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(ids: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ids of the words at some places in a row. Those of word ``k`` lie between ``ends[k]`` and ``ends[k + 1]``."""
+    parts = [ids[:0]]
+    for at in range(0, len(places), JOINED_WORDS):
+        part = places[at : at + JOINED_WORDS]
+        starts = ends[part]
+        sizes = ends[part + 1] - starts
+        until = np.cumsum(sizes)
+        parts.append(ids[np.repeat(starts - until + sizes, sizes) + np.arange(until[-1])])
+    return parts[1] if len(parts) == 2 else np.concatenate(parts)
 
 
 class WordEncoder:
@@ -67,50 +93,65 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, self.type) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, end to end, and how many each has. Plain words are encoded as lines of
-        one text, which is faster."""
-        if plain and len(self.line_end) == 1:
+    def _stem_ids(self, stems: list[str]) -> Found:
+        """The ids of stems, which go straight to the tokenizer's model: there is nothing to cut."""
+        signs = "\n".join(stems).encode().decode("latin-1").translate(BYTE_SIGNS).split(chr(BYTE_SIGNS[10]))
+        tokenize = self.tokenizer.model.tokenize
+        found = [[token.id for token in tokenize(x)] for x in signs]
+        return np.fromiter(chain.from_iterable(found), self.type), np.fromiter(map(len, found), np.int64)
+
+    def _plain_ids(self, words: list[str]) -> Found:
+        """The ids of plain words, encoded as lines of one text, which is faster than one by one."""
+        if len(self.line_end) == 1:
             ids = self._ids(["\n".join([*words, ""])])[0]
             is_end = ids == self.line_end[0]
             ends = np.flatnonzero(is_end)
             if len(ends) == len(words):
                 return ids[~is_end], np.diff(ends, prepend=-1) - 1
+        return self._odd_ids(words)
+
+    def _odd_ids(self, words: list[str]) -> Found:
         found = self._ids(words)
         return np.concatenate(found), np.array([len(x) for x in found], np.int64)
 
+    def _learnt(self, words: pa.Array) -> Found:
+        """The ids of new words. Stems and rests are shared by many words, and each is encoded once."""
+        cut = pc.extract_regex(words, CUT_WORD)
+        stems, rests = pc.coalesce(pc.struct_field(cut, "stem"), words), pc.fill_null(pc.struct_field(cut, "rest"), "")
+        coded = pa.concat_arrays([stems, rests]).dictionary_encode()
+        pieces = coded.dictionary
+        is_stem = pc.match_substring_regex(pieces, STEM) if self.tokenizer.normalizer is None else pa.repeat(False, len(pieces))
+        is_plain = pc.and_not(pc.match_substring_regex(pieces, PLAIN_WORD), pc.match_substring(pieces, "<|"))
+        kind = np.where(is_stem, 0, np.where(is_plain, 1, 2))
+        order = np.argsort(kind, kind="stable")
+        ids, sizes = [np.zeros(0, self.type)], [np.zeros(0, np.int64)]
+        for k, encoded in enumerate((self._stem_ids, self._plain_ids, self._odd_ids)):
+            own = order[kind[order] == k]
+            for at in range(0, len(own), CALL_WORDS):
+                found, size = encoded(pieces.take(pa.array(own[at : at + CALL_WORDS])).to_pylist())
+                ids.append(found)
+                sizes.append(size)
+        ends = np.append(0, np.cumsum(np.concatenate(sizes)))
+        places = np.empty(len(pieces), np.int64)
+        places[order] = np.arange(len(pieces))
+        # Each word's stem, then its rest.
+        both = places[coded.indices.to_numpy().reshape(2, -1).T]
+        return _joined(np.concatenate(ids), ends, both.ravel()), (ends[both + 1] - ends[both]).sum(1)
+
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words is remembered; new ones are learnt."""
         if self.words.nbytes > REMEMBERED_BYTES:
             self._forget()
         places = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(places < 0)
-        is_plain = pc.and_not(pc.match_substring_regex(words, PLAIN_WORD), pc.match_substring(words, "<|")).to_numpy(zero_copy_only=False)[new]
-        new = np.concatenate([new[is_plain], new[~is_plain]])
-        places[new] = len(self.words) + np.arange(len(new))
-        learnt, n_plain = words.take(pa.array(new)), int(is_plain.sum())
-        ids, sizes = [self.ids], []
-        for first, last, plain in ((0, n_plain, True), (n_plain, len(new), False)):
-            for at in range(first, last, CALL_WORDS):
-                found, size = self._word_ids(learnt[at : min(at + CALL_WORDS, last)].to_pylist(), plain)
-                ids.append(found)
-                sizes.append(size)
-        if sizes:
-            self.words, self.ids = pa.concat_arrays([self.words, learnt]), np.concatenate(ids)
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes)))
+        if len(new):
+            places[new] = len(self.words) + np.arange(len(new))
+            learnt = words.take(pa.array(new))
+            ids, sizes = self._learnt(learnt)
+            self.words, self.ids = pa.concat_arrays([self.words, learnt]), np.concatenate([self.ids, ids])
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
         return places
 
-    def _joined(self, places: np.ndarray) -> np.ndarray:
-        """The ids of remembered words in a row."""
-        parts = []
-        for at in range(0, len(places), JOINED_WORDS):
-            part = places[at : at + JOINED_WORDS]
-            starts = self.ends[part]
-            sizes = self.ends[part + 1] - starts
-            ends = np.cumsum(sizes)
-            parts.append(self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])])
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
-
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. Null counts as empty."""
         if not len(texts):
@@ -128,7 +169,7 @@ class WordEncoder:
         places = self._places(pa.concat_arrays([spaced, firsts.dictionary]))
         odd = pc.match_substring_regex(texts, ODD_SPACE).to_pylist()
         for k, text in enumerate(texts):
-            yield self._ids([text.as_py()])[0] if odd[k] else self._joined(places[codes[starts[k] : starts[k + 1]]])
+            yield self._ids([text.as_py()])[0] if odd[k] else _joined(self.ids, self.ends, places[codes[starts[k] : starts[k + 1]]])
 
 
 def _slices(column: pa.Array) -> Iterator[pa.Array]:

@@ -56,6 +56,18 @@ def test_words_stay_known_among_very_many_others(tokenizer):
     assert again[0].tolist() == tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
 
 
+def test_words_with_the_same_letters_share_their_ids(tokenizer):
+    r = random.Random(7)
+    stems = ["".join(r.choices("abcdefghijklmnoéñß", k=9)) for _ in range(3000)]
+    text = " ".join(stem + end for end in ("", ".", ",", "'s", "\n", "日", "12!") for stem in stems)
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    assert next(WordEncoder(FILE).encode(pa.array([text]))).tolist() == want
+    encoder = WordEncoder(FILE)
+    encoder.tokenizer = Listening(encoder.tokenizer)
+    assert next(encoder.encode(pa.array([text]))).tolist() == want
+    assert encoder.tokenizer.heard < len(text) / 2
+
+
 def test_round_trip(spark, tokenizer, scratch, monkeypatch):
     texts = [*odd_texts(), None, "", "word " * 300_000]
     rows = [(7 * i % 1009, t, i) for i, t in enumerate(texts)]

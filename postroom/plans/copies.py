@@ -52,7 +52,7 @@ def copy_changes(spark: SparkSession, job: str, source: str, target: str, column
 
     whole = spark.read.parquet(source)
     rows = spark.read.schema(whole.schema).option("basePath", source).parquet(*[r.path for r in changed])
-    rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    rows.write.partitionBy(column).mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd").parquet(target)
     held = spark.read.schema(whole.schema).parquet(target).where(folder_name(column).isin([r.folder for r in changed]))
     if (n_read := rows.count()) != (n_held := held.count()):
         raise ReconciliationError(f"{n_held} rows in the target for {n_read} in the source")
